@@ -15,9 +15,8 @@ def materialize(df: DataFrame) -> DataFrame:
     sampled per execution and shuffle reads arrive in no fixed order, so re-running the
     lineage may place rows differently. A reliable checkpoint also survives lost executors.
     """
-    from plinth.session import checkpoint_dir
-    if not checkpoint_dir(df.sparkSession):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this operator")
+    from plinth.session import require_checkpoint_dir
+    require_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -71,3 +71,13 @@ def output_dir(spark: SparkSession, job: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output folder")
     return f"{base.rstrip('/')}/outputs/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a scratch folder is made only for a local-mode session."""
+    existing = checkpoint_dir(spark)
+    if existing:
+        return existing
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_local_checkpoint_dir(spark)
+    raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
