@@ -179,9 +179,9 @@ DEFAULT_CLICK_RULES = [
     *[Rule(c, "winsorize", "0.01", 0.99) for c in ["feat_1", "feat_2", "feat_3", "feat_4", "feat_11", "feat_12"]],
     *[Rule(c, "log1p") for c in ["feat_1", "feat_2", "feat_3", "feat_4"]],
     *[Rule(c, "drop_if_negative") for c in ["feat_8", "feat_9"]],
-    *[Rule(c, "fillna_median") for c in ["feat_1", "feat_2", "feat_3", "feat_4", "feat_8", "feat_9", "feat_11"]],
+    *[Rule(c, "fillna_median") for c in ["feat_1", "feat_2", "feat_3", "feat_4", "feat_8", "feat_9", "feat_10",
+                                         "feat_11"]],
     *[Rule(c, "fillna_mean") for c in ["feat_5", "feat_6", "feat_7"]],
-    Rule("feat_10", "fillna_const", "0"),
     *[Rule(c, "fillna_const", "__MISSING__") for c in ["gender", "age_group", "inventory_id", "day_of_week"]],
     Rule("inventory_id", "rare_to_other", threshold=20),
 ]
@@ -384,3 +384,102 @@ def impressions_rechunk(spark: SparkSession, data_dir: str, out_dir: str | None
                            F.coalesce(F.max("rows"), F.lit(0)).cast("bigint").alias("max_rows_per_file"))
     read = src.agg(F.count(F.lit(1)).alias("rows_read"))
     return read.crossJoin(written).select("rows_read", "rows_written", "files", "max_rows_per_file")
+
+
+# --------------------------------------------------------------------------- model jobs
+
+MODEL_INPUTS = [*FEATS, "is_new_user", "gender", "age_group", "inventory_id", "day_of_week", "hour"]
+
+
+class ClickDesign:
+    """Fitted preparation of impressions for the click model: cleaning state plus category codes."""
+
+    def __init__(self, fit: DataFrame, rules=None):
+        from plinth.operators.encoding import fit_vocabulary
+        self.state = fit_cleaning(fit, rules or DEFAULT_CLICK_RULES)
+        cleaned = apply_cleaning(fit, self.state)
+        self.vocabs = {c: fit_vocabulary(cleaned, c) for c in CATEGORIES}
+        self.features = [*FEATS, "is_new_user", *[f"{c}_code" for c in CATEGORIES], "hour_num"]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        from plinth.operators.encoding import apply_vocabulary
+        out = apply_cleaning(df, self.state)
+        for c in CATEGORIES:
+            out = apply_vocabulary(out, c, self.vocabs[c], f"{c}_code")
+        return out.withColumns({
+            "is_new_user": F.coalesce(F.col("is_new_user"), F.lit(False)).cast("double"),
+            "hour_num": F.coalesce(F.col("hour").try_cast("int"), F.lit(-1)).cast("double"),
+            **{f: F.col(f).cast("double") for f in FEATS},
+        })
+
+    def save(self, path: str) -> None:
+        self.state.save(f"{path}/cleaning")
+        for c, v in self.vocabs.items():
+            v.write.mode("overwrite").parquet(f"{path}/vocab/{c}")
+
+
+def positive_weight(train: DataFrame, label: str = "clicked") -> float:
+    """``max(1, negatives / max(1, positives))`` from one aggregate."""
+    r = train.agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")).first()
+    return max(1.0, r["neg"] / max(1, r["pos"]))
+
+
+def click_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
+                    max_iter: int = 40, max_depth: int = 5) -> DataFrame:
+    """Clean, split, fit a weighted boosted classifier, evaluate, and score the unlabelled impressions.
+
+    Cleaning statistics and category codes are fitted on the training side of the hashed split
+    only. Writes the scored CSV, the model, the cleaning state and one run-metrics row.
+    Returns ``(ID, clicked)`` with ``clicked`` a probability; rows that cannot be scored get 0.5.
+    """
+    from plinth.operators.models import fit_gbt_classifier, positive_probability
+    from plinth.sources.files import append_run_metrics
+    out = out_dir or output_dir(spark, "click_model_job")
+    df = impressions(spark, data_dir, ["ID", "clicked", *MODEL_INPUTS])
+    lab = hash_split(labelled(df), "ID", 0.8)
+    train = lab.where(F.col("split") == "train").drop("bucket", "split")
+    valid = lab.where(F.col("split") == "valid").drop("bucket", "split")
+    design = ClickDesign(train)
+    w = positive_weight(train)
+    train_x = design.transform(train).withColumns({
+        "label": F.col("clicked").cast("double"),
+        "weight": F.when(F.col("clicked") == 1, F.lit(w)).otherwise(F.lit(1.0))})
+    model = fit_gbt_classifier(train_x, design.features, "label", "weight", max_depth=max_depth,
+                               max_iter=max_iter, seed=seed)
+    valid_p = positive_probability(model, design.transform(valid)).select(
+        F.col("clicked").cast("int").alias("y"), F.col("prob").alias("p"))
+    m = click_metrics(valid_p).first().asDict()
+    rate = train.agg(F.avg(F.col("clicked").cast("double")).alias("r")).first()["r"]
+    base = click_metrics(valid_p.select("y", F.lit(rate).alias("p"))).first().asDict()
+    unl = df.where(F.col("clicked").isNull())
+    scored = positive_probability(model, design.transform(unl))
+    ok = F.col("prob").isNotNull() & ~F.isnan("prob") & (F.col("prob") >= 0) & (F.col("prob") <= 1)
+    result = scored.select("ID", F.when(ok, F.col("prob")).otherwise(F.lit(0.5)).alias("clicked"),
+                           (~ok).alias("flagged"))
+    write_csv(result.select("ID", "clicked"), f"{out}/predictions")
+    n_flagged = result.where("flagged").count()
+    model.write().overwrite().save(f"{out}/model")
+    design.save(f"{out}/state")
+    append_run_metrics(spark, f"{out}/runs", "click_model_job", seed,
+                       {"max_iter": max_iter, "max_depth": max_depth, "positive_weight": w},
+                       {**{f"valid_{k}": v for k, v in m.items()}, **{f"baseline_{k}": v for k, v in base.items()},
+                        "unscored_rows": n_flagged})
+    return result.select("ID", "clicked")
+
+
+def click_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int = 30) -> DataFrame:
+    """Impression features ranked by their importance in a boosted click classifier (sums to 1)."""
+    from plinth.operators.models import feature_importances, fit_gbt_classifier
+    df = labelled(impressions(spark, data_dir, ["ID", "clicked", *MODEL_INPUTS]))
+    design = ClickDesign(df)
+    w = positive_weight(df)
+    x = design.transform(df).withColumns({
+        "label": F.col("clicked").cast("double"),
+        "weight": F.when(F.col("clicked") == 1, F.lit(w)).otherwise(F.lit(1.0))})
+    model = fit_gbt_classifier(x, design.features, "label", "weight", max_iter=max_iter, seed=seed)
+    names = {f"{c}_code": c for c in CATEGORIES} | {"hour_num": "hour"}
+    imp = [(names.get(f, f), v) for f, v in feature_importances(model, design.features)]
+    total = sum(v for _, v in imp) or 1.0
+    ranked = sorted(((f, v / total) for f, v in imp), key=lambda t: (-t[1], t[0]))
+    rows = [(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
