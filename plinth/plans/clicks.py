@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.functions.numeric import clip, sigmoid
 from plinth.operators.cleaning import (OTHER, Rule, apply_cleaning, apply_rare_to_other, cast_by_type,
                                        fit_cleaning, fit_log_rules, frequent_levels, log_rule_expr,
                                        quantile_bounds, winsorize)
@@ -34,11 +33,6 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col("clicked").isNotNull())
 
 
-def stand_in_probability(feat: str = "feat_5"):
-    """A fixed score used to exercise metrics and writers: ``sigmoid(coalesce(feat, 0) / 10)``."""
-    return sigmoid(F.coalesce(F.col(feat).cast("double"), F.lit(0.0)) / 10.0)
-
-
 # --------------------------------------------------------------------------- profiling
 
 def impressions_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,83 +242,19 @@ def impressions_distinct_inventory_approx(spark: SparkSession, data_dir: str, rs
 
 # --------------------------------------------------------------------------- metrics and writers
 
-def click_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AP, balanced log loss, combined score, log loss and ROC AUC of a fixed stand-in score."""
-    df = labelled(impressions(spark, data_dir, ["clicked", "feat_5"]))
-    return click_metrics(df.select(F.col("clicked").cast("int").alias("y"), stand_in_probability().alias("p")))
-
-
-CLICK_SCORE_METRICS_SQL = """
-WITH d AS (SELECT clicked::INT AS y, 1 / (1 + exp(-coalesce(feat_5, 0)::DOUBLE / 10)) AS p
-           FROM impressions WHERE clicked IS NOT NULL),
-tot AS (SELECT sum(y) AS npos, count(*) - sum(y) AS nneg FROM d),
-g AS (SELECT p, sum(y) AS tp, count(*) - sum(y) AS fp FROM d GROUP BY p),
-c AS (SELECT p, tp, fp, sum(tp) OVER (ORDER BY p DESC) AS ctp, sum(fp) OVER (ORDER BY p DESC) AS cfp,
-             sum(fp) OVER (ORDER BY p ASC) - fp AS below FROM g),
-ap AS (SELECT coalesce(sum(CASE WHEN npos > 0 THEN (tp / npos) * (ctp / (ctp + cfp)) END), 0.0) AS ap,
-              sum(tp * (below + 0.5 * fp)) / (max(npos) * max(nneg)) AS auc FROM c, tot),
-b AS (SELECT (coalesce(avg(CASE WHEN y = 1 THEN -ln(least(greatest(p, 1e-15), 1 - 1e-15)) END), 0)
-            + coalesce(avg(CASE WHEN y = 0 THEN -ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)) END), 0)) / 2 AS bll,
-             avg(-(y * ln(least(greatest(p, 1e-7), 1 - 1e-7)) + (1 - y) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7))))
-               AS log_loss FROM d)
-SELECT ap, bll, 0.5 * ap + 0.5 / (1 + bll) AS score, log_loss, auc FROM ap, b
-"""
-
-
-def click_pair_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best convex weight between two stand-in predictors by log loss on a 21-point grid."""
-    from plinth.operators.blending import pair_weight_log_loss
-    df = labelled(impressions(spark, data_dir, ["clicked", "feat_5", "feat_6"]))
-    d = df.select(F.col("clicked").cast("double").alias("y"), stand_in_probability("feat_5").alias("a"),
-                  stand_in_probability("feat_6").alias("b"))
-    return pair_weight_log_loss(d, "y", "a", "b", steps=21)
-
-
-CLICK_PAIR_WEIGHT_SEARCH_SQL = """
-WITH d AS (SELECT clicked::DOUBLE AS y, 1 / (1 + exp(-coalesce(feat_5, 0)::DOUBLE / 10)) AS a,
-                  1 / (1 + exp(-coalesce(feat_6, 0)::DOUBLE / 10)) AS b FROM impressions WHERE clicked IS NOT NULL),
-w AS (SELECT i / 20.0 AS w FROM range(0, 21) t(i)),
-l AS (
-  SELECT w, avg(-(y * ln(least(greatest(w * a + (1 - w) * b, 1e-7), 1 - 1e-7))
-             + (1 - y) * ln(1 - least(greatest(w * a + (1 - w) * b, 1e-7), 1 - 1e-7)))) AS log_loss
-  FROM d, w GROUP BY w)
-SELECT w, log_loss, w = (SELECT arg_min(w, (log_loss, w)) FROM l) AS best FROM l
-"""
-
-
-def impression_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stand-in probabilities for unlabelled impressions with a 0-based row index by id, written as CSV."""
-    df = impressions(spark, data_dir, ["ID", "clicked", "feat_5"]).where(F.col("clicked").isNull())
-    scored = row_index(df.select("ID", stand_in_probability().alias("clicked")), [F.col("ID")], name="row_id")
-    out = scored.select("row_id", "ID", "clicked")
-    write_csv(out.orderBy("row_id"), out_dir or output_dir(spark, "impression_submission"))
-    return out
-
-
-IMPRESSION_SUBMISSION_SQL = """
-SELECT (row_number() OVER (ORDER BY ID) - 1)::BIGINT AS row_id, ID,
-       1 / (1 + exp(-coalesce(feat_5, 0)::DOUBLE / 10)) AS clicked
-FROM impressions WHERE clicked IS NULL
-"""
-
-
-def impressions_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile labelled-row features and merge with a stored profile; finite new values win.
-
-    The stored profile here is the same statistics over the rows logged at hour '00', without
-    ``feat_10``; in production it is a table written by an earlier run.
-    """
+def profile_extremes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Min, max and mean of the non-null values of each column, one row per column."""
     from plinth.operators.stats import to_long
-    df = impressions(spark, data_dir, ["clicked", "hour", *FEATS])
+    long = to_long(df, cols).where(F.col("value").isNotNull())
+    return long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"),
+                                           F.avg("value").alias("mean"))
 
-    def profile(frame, cols):
-        long = to_long(frame, cols).where(F.col("value").isNotNull())
-        return long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"),
-                                               F.avg("value").alias("mean"))
 
-    new = profile(labelled(df), FEATS)
-    stored = profile(df.where(F.col("hour") == "00"), [c for c in FEATS if c != "feat_10"])
-    return merge_profiles(stored, new, ["min", "max", "mean"])
+def write_submission(scored: DataFrame, id_col: str, prob_col: str, path: str) -> DataFrame:
+    """Number scored rows 0.. in id order (a distributed row index) and write a headered CSV."""
+    out = row_index(scored.select(id_col, prob_col), [F.col(id_col)], name="row_id").select("row_id", id_col, prob_col)
+    write_csv(out.orderBy("row_id"), path)
+    return out
 
 
 def merge_profiles(first: DataFrame, second: DataFrame, stats: list[str]) -> DataFrame:
@@ -340,14 +270,6 @@ def merge_profiles(first: DataFrame, second: DataFrame, stats: list[str]) -> Dat
                     .otherwise(F.col(f"_a_{s}")).alias(s) for s in stats])
 
 
-IMPRESSIONS_PROFILE_MERGE_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{c}' AS column_name,
-       coalesce(min({c}) FILTER (WHERE clicked IS NOT NULL), {'NULL' if c == 'feat_10' else f"min({c}) FILTER (WHERE hour = '00')"})::DOUBLE AS min,
-       coalesce(max({c}) FILTER (WHERE clicked IS NOT NULL), {'NULL' if c == 'feat_10' else f"max({c}) FILTER (WHERE hour = '00')"})::DOUBLE AS max,
-       coalesce(avg({c}) FILTER (WHERE clicked IS NOT NULL), {'NULL' if c == 'feat_10' else f"avg({c}) FILTER (WHERE hour = '00')"})::DOUBLE AS mean
-FROM impressions""" for c in FEATS)
-
-
 def impressions_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression's model input as one numeric array: features, the new-user flag, category codes."""
     from plinth.operators.encoding import apply_vocabulary, fit_vocabulary

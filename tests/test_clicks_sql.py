@@ -14,10 +14,6 @@ CASES = [
     (c.impressions_log_rules, c.IMPRESSIONS_LOG_RULES_SQL),
     (c.impression_hash_split, c.IMPRESSION_HASH_SPLIT_SQL),
     (c.impression_seq_token_counts, c.IMPRESSION_SEQ_TOKEN_COUNTS_SQL),
-    (c.click_score_metrics, c.CLICK_SCORE_METRICS_SQL),
-    (c.click_pair_weight_search, c.CLICK_PAIR_WEIGHT_SEARCH_SQL),
-    (c.impression_submission, c.IMPRESSION_SUBMISSION_SQL),
-    (c.impressions_profile_merge, c.IMPRESSIONS_PROFILE_MERGE_SQL),
     (c.impressions_feature_vectors, c.IMPRESSIONS_FEATURE_VECTORS_SQL),
 ]
 

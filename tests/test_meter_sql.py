@@ -27,8 +27,6 @@ CASES = [
     (m.meter_auto_log_columns, m.METER_AUTO_LOG_COLUMNS_SQL),
     (m.meter_time_series_folds, m.METER_TIME_SERIES_FOLDS_SQL),
     (m.load_target_transform, m.LOAD_TARGET_TRANSFORM_SQL),
-    (m.load_blend_available, m.LOAD_BLEND_AVAILABLE_SQL),
-    (m.load_smape_by_group, m.LOAD_SMAPE_BY_GROUP_SQL),
 ]
 
 

@@ -19,9 +19,6 @@ CASES = [
     (m.molecule_voxel_occupancy, m.MOLECULE_VOXEL_OCCUPANCY_SQL),
     (m.molecule_induced_subgraph, m.MOLECULE_INDUCED_SUBGRAPH_SQL),
     (m.molecule_drop_correlated, m.MOLECULE_DROP_CORRELATED_SQL),
-    (m.molecule_regression_score, m.MOLECULE_REGRESSION_SCORE_SQL),
-    (m.molecule_simplex_blend_search, m.MOLECULE_SIMPLEX_BLEND_SEARCH_SQL),
-    (m.molecule_prediction_intervals, m.MOLECULE_PREDICTION_INTERVALS_SQL),
 ]
 
 
