@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plinth.operators.graphs import both_directions, degrees, gated_pool, morgan_bits, neighbour_mean, vocabulary_map
 from plinth.operators.metrics import regression_metrics
 from plinth.session import output_dir
+from plinth.sources.files import write_csv
 from plinth.sources.tables import read_table
 
 # Standard atomic masses of the common elements (others count 0), and hydrogen's.
@@ -437,3 +438,106 @@ def molecule_pca(spark: SparkSession, data_dir: str, variance: float = 0.95) ->
     # PCA.transform projects without centring; the inputs are already centred by the scaling.
     out = full.transform(vec).select("graph_id", vector_to_array("_pc").alias("_a"))
     return out.select("graph_id", *[F.col("_a")[i].alias(f"pc_{i + 1}") for i in range(k)])
+
+
+# --------------------------------------------------------------------------- model jobs
+
+FEATURE_ELEMENTS = ["C", "N", "O", "S", "F", "Cl", "Br", "P"]
+
+
+def molecule_features(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """One numeric feature row per graph: descriptors, element counts, ring and charge sums, pooled atoms."""
+    counts = nodes.groupBy("graph_id").agg(
+        *[F.count_if(F.col("element") == e).cast("double").alias(f"n_{e.lower()}") for e in FEATURE_ELEMENTS],
+        F.count_if(F.col("aromatic")).cast("double").alias("n_aromatic"),
+        F.count_if(F.col("in_ring")).cast("double").alias("n_ring_atoms"),
+        F.sum("charge").cast("double").alias("charge_sum"), F.sum("hydrogens").cast("double").alias("h_sum"))
+    pool = gated_pool(nodes, F.col("charge") + F.col("hydrogens"), F.col("hydrogens")).select(
+        "graph_id", F.col("mean").alias("mean_h"), F.col("gated").alias("gated_h"))
+    d = descriptors(nodes, edges)
+    out = d.join(counts, "graph_id").join(pool, "graph_id")
+    return out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in out.columns if c != "graph_id"})
+
+
+def feature_names(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c not in ("graph_id", "ID", "Inhibition", "fold")]
+
+
+def _molecule_sets(spark, data_dir, seed: int = 42, k: int = 5):
+    from plinth.operators.splits import hash_bucket
+    mol = read_table(spark, data_dir, "molecules", ["ID", "Inhibition"])
+    feats = molecule_features(atoms(spark, data_dir), bonds(spark, data_dir))
+    j = mol.join(feats, mol.ID == feats.graph_id).drop("graph_id")
+    train = j.where(F.col("Inhibition").isNotNull()).withColumn(
+        "fold", hash_bucket(F.col("ID"), str(seed), k).cast("int"))
+    test = j.where(F.col("Inhibition").isNull())
+    no_graph = mol.join(feats, mol.ID == feats.graph_id, "left_anti")
+    return mol, train, test, no_graph, feature_names(feats)
+
+
+BASE_LEARNERS = ("ridge", "gbt", "forest")
+
+
+def _learners(seed: int):
+    from plinth.operators.stacking import forest_learner, gbt_learner, ridge_learner
+    return {"ridge": ridge_learner(1.0), "gbt": gbt_learner(max_iter=30, max_depth=4, seed=seed),
+            "forest": forest_learner(num_trees=40, max_depth=6, seed=seed)}
+
+
+def molecule_oof_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
+                       k: int = 5) -> DataFrame:
+    """Out-of-fold base predictions for every training molecule and a nested-fold ridge stack.
+
+    Returns ``(ID, model, fold, prediction)`` for each base model and 'stack'; test molecules
+    have fold null (and molecules without atoms get the training mean). Stored as Parquet.
+    """
+    from plinth.operators.stacking import stacked_oof
+    _, train, test, no_graph, feats = _molecule_sets(spark, data_dir, seed, k)
+    res = stacked_oof(train, test, "ID", "fold", k, feats, "Inhibition", _learners(seed))
+    mean = train.agg(F.avg("Inhibition").alias("_m"))
+    missing = (no_graph.where(F.col("Inhibition").isNull()).select("ID").crossJoin(F.broadcast(mean))
+               .withColumn("model", F.explode(F.array(*[F.lit(n) for n in (*BASE_LEARNERS, "stack")])))
+               .select("ID", "model", F.lit(None).cast("int").alias("fold"), F.col("_m").alias("prediction")))
+    out = res.unionByName(missing)
+    out.write.mode("overwrite").parquet(out_dir or output_dir(spark, "molecule_oof_stack"))
+    return out
+
+
+def molecule_ensemble_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
+                          k: int = 5, accept_score: float = 0.0) -> DataFrame:
+    """Out-of-fold base models, a blend chosen by competition score, and test predictions in [0, 100].
+
+    Quarantines molecules without a graph, stores out-of-fold and test predictions per model,
+    logs the run and writes the submission CSV only when the blend's score reaches
+    ``accept_score``.
+    """
+    from plinth.operators.blending import simplex_score_search
+    from plinth.operators.stacking import oof_predictions
+    out = out_dir or output_dir(spark, "molecule_ensemble_job")
+    mol, train, test, no_graph, feats = _molecule_sets(spark, data_dir, seed, k)
+    no_graph.write.mode("overwrite").parquet(f"{out}/quarantine")
+    train = train.persist()
+    oof, tst = oof_predictions(train, test, "ID", "fold", list(range(k)), feats, "Inhibition", _learners(seed))
+    oof.write.mode("overwrite").parquet(f"{out}/oof")
+    tst.write.mode("overwrite").parquet(f"{out}/test_predictions")
+    oof = spark.read.parquet(f"{out}/oof")
+    tst = spark.read.parquet(f"{out}/test_predictions")
+    names = list(BASE_LEARNERS)
+    wide = oof.groupBy("ID").pivot("model", names).agg(F.first("prediction")).join(
+        train.select("ID", F.col("Inhibition").alias("y")), "ID")
+    grid = simplex_score_search(wide, "y", tuple(names), parts=10)
+    best = grid.where("best").first()
+    weights = {"ridge": best["wa"], "gbt": best["wb"], "forest": best["wc"]}
+    mean = train.agg(F.avg("Inhibition")).first()[0]
+    blend = sum((F.lit(w) * F.col(n) for n, w in weights.items()), F.lit(0.0))
+    test_wide = tst.groupBy("ID").pivot("model", names).agg(F.first("prediction"))
+    pred = test_wide.select("ID", F.least(F.greatest(blend, F.lit(0.0)), F.lit(100.0)).alias("Inhibition"))
+    rest = mol.where(F.col("Inhibition").isNull()).join(pred, "ID", "left_anti").select(
+        "ID", F.lit(float(mean)).alias("Inhibition"))
+    result = pred.unionByName(rest)
+    from plinth.sources.files import append_run_metrics
+    append_run_metrics(spark, f"{out}/runs", "molecule_ensemble_job", seed, {"weights": weights, "folds": k},
+                       {"oof_blend_score": best["score"]})
+    if best["score"] >= accept_score:
+        write_csv(result, f"{out}/submission")
+    return result
