@@ -376,8 +376,9 @@ def click_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     unl = df.where(F.col("clicked").isNull())
     scored = positive_probability(model, design.transform(unl))
     ok = F.col("prob").isNotNull() & ~F.isnan("prob") & (F.col("prob") >= 0) & (F.col("prob") <= 1)
-    result = scored.select("ID", F.when(ok, F.col("prob")).otherwise(F.lit(0.5)).alias("clicked"),
-                           (~ok).alias("flagged"))
+    scored.select("ID", F.when(ok, F.col("prob")).otherwise(F.lit(0.5)).alias("clicked"),
+                  (~ok).alias("flagged")).write.mode("overwrite").parquet(f"{out}/scored")
+    result = spark.read.parquet(f"{out}/scored")
     write_csv(result.select("ID", "clicked"), f"{out}/predictions")
     n_flagged = result.where("flagged").count()
     model.write().overwrite().save(f"{out}/model")

@@ -499,8 +499,9 @@ def molecule_oof_stack(spark: SparkSession, data_dir: str, out_dir: str | None =
                .withColumn("model", F.explode(F.array(*[F.lit(n) for n in (*BASE_LEARNERS, "stack")])))
                .select("ID", "model", F.lit(None).cast("int").alias("fold"), F.col("_m").alias("prediction")))
     out = res.unionByName(missing)
-    out.write.mode("overwrite").parquet(out_dir or output_dir(spark, "molecule_oof_stack"))
-    return out
+    path = out_dir or output_dir(spark, "molecule_oof_stack")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def molecule_ensemble_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,

@@ -173,5 +173,6 @@ def price_window_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out.where((F.col("_pos") >= size) & (F.col("_pos") + horizon <= F.col("_n"))).drop("_pos", "_n")
     res = out.select("ticker", "end_date", *[F.array(*[F.col(f"{c}_{k}") for k in range(size)]).alias(c.lower())
                                            for c in OHLCV], "label")
-    res.write.mode("overwrite").parquet(out_dir or output_dir(spark, "price_window_job"))
-    return res
+    path = out_dir or output_dir(spark, "price_window_job")
+    res.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
