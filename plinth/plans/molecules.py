@@ -542,3 +542,45 @@ def molecule_ensemble_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     if best["score"] >= accept_score:
         write_csv(result, f"{out}/submission")
     return result
+
+
+# --------------------------------------------------------------------------- size imputation
+
+# Graph counts that place molecules for the nearest-neighbour search; integer-valued, so
+# a unit grid cell holds few distinct vectors.
+SIZE_NEIGHBOUR_FEATURES = ["n_atoms", "n_bonds", "n_aromatic"]
+
+
+def radius_of_gyration(nodes: DataFrame) -> DataFrame:
+    """Per graph: atom, aromatic counts and the radius of gyration of atom positions (null without coordinates).
+
+    One aggregate pass: ``rg^2 = mean(|r|^2) - |mean(r)|^2``, clamped at zero against rounding.
+    """
+    sq = F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z")
+    g = nodes.groupBy("graph_id").agg(
+        F.count(F.lit(1)).alias("n_atoms"), F.count_if(F.col("aromatic")).alias("n_aromatic"),
+        F.count("x").alias("_nx"), F.avg(sq).alias("_m2"),
+        F.avg("x").alias("_mx"), F.avg("y").alias("_my"), F.avg("z").alias("_mz"))
+    var = F.col("_m2") - (F.col("_mx") ** 2 + F.col("_my") ** 2 + F.col("_mz") ** 2)
+    return g.select("graph_id", "n_atoms", "n_aromatic",
+                    F.when(F.col("_nx") == F.col("n_atoms"), F.sqrt(F.greatest(var, F.lit(0.0))))
+                    .alias("radius_of_gyration"))
+
+
+def molecule_knn_impute(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Radius of gyration per molecule graph; graphs without coordinates get the mean of the
+    ``k`` nearest graphs (by atom, bond and aromatic counts) that have it.
+
+    Returns ``(ID, n_atoms, n_bonds, n_aromatic, radius_of_gyration, imputed, n_neighbours)``.
+    """
+    from plinth.operators.imputation import knn_mean_fill
+    from plinth.session import require_checkpoint_dir
+    require_checkpoint_dir(spark)
+    size = radius_of_gyration(atoms(spark, data_dir, ["graph_id", "aromatic", "x", "y", "z"]))
+    nb = bonds(spark, data_dir, ["graph_id"]).groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_bonds"))
+    g = size.join(nb, "graph_id", "left").withColumn("n_bonds", F.coalesce("n_bonds", F.lit(0)))
+    filled = knn_mean_fill(g.withColumnRenamed("graph_id", "ID"), "ID", SIZE_NEIGHBOUR_FEATURES,
+                           "radius_of_gyration", k=k)
+    return (g.withColumnRenamed("graph_id", "ID").drop("radius_of_gyration").join(filled, "ID")
+            .select("ID", F.col("n_atoms").cast("bigint"), F.col("n_bonds").cast("bigint"),
+                    F.col("n_aromatic").cast("bigint"), "radius_of_gyration", "imputed", "n_neighbours"))

@@ -97,3 +97,89 @@ q AS (SELECT *, n // 5 AS q, n % 5 AS r FROM l)
 SELECT ID, (CASE WHEN pos < r * (q + 1) THEN pos // (q + 1) ELSE r + (pos - r * (q + 1)) // greatest(q, 1) END)::INT AS fold
 FROM q
 """
+
+
+# --------------------------------------------------------------------------- imputation and stacking
+
+# Inputs of the working-hours model: body measures and the encoded activity and smoking answers.
+WORK_FEATURES = ["age", "height", "weight", "cholesterol", "glucose", "bone_density", "activity_code", "smoke_code"]
+# Inputs of the stress models.
+STRESS_FEATURES = ["age", "height", "weight", "cholesterol", "glucose", "bone_density", "systolic_blood_pressure",
+                   "diastolic_blood_pressure", "bp_band", "activity_code", "smoke_code", "edu_code", "gender_m",
+                   "sleep_normal", "sleep_difficulty", "sleep_over", "mean_working"]
+STRESS_LEARNERS = ("ridge", "gbt", "forest")
+
+
+def impute_mean_working(s: DataFrame, seed: int = 42, max_iter: int = 40) -> DataFrame:
+    """Encode the answers and fill missing ``mean_working`` from a boosted model, clipped to [0, 12]."""
+    from plinth.operators.imputation import model_impute
+    from plinth.operators.stacking import gbt_learner
+    e = encode_answers(s).withColumns({c: F.coalesce(F.col(c), F.lit(-1)) for c in ("activity_code", "smoke_code")})
+    return model_impute(e, "mean_working", WORK_FEATURES, gbt_learner(max_iter=max_iter, max_depth=3, seed=seed),
+                        0.0, 12.0)
+
+
+def survey_model_impute(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """``mean_working`` per respondent: the answer where given, otherwise the model's estimate."""
+    s = survey(spark, data_dir, ["ID", "gender", "age", "height", "weight", "cholesterol", "glucose", "bone_density",
+                                 "activity", "smoke_status", "sleep_pattern", "edu_level", "mean_working"])
+    return impute_mean_working(s, seed).select("ID", F.col("mean_working").cast("double"))
+
+
+def stress_features(s: DataFrame, seed: int = 42) -> DataFrame:
+    """Encoded answers, the pressure band, imputed working hours; missing pressures take the band floor."""
+    e = impute_mean_working(s, seed)
+    e = e.withColumn("bp_band", F.greatest(band(F.col("systolic_blood_pressure"), SYSTOLIC_CUTS),
+                                           band(F.col("diastolic_blood_pressure"), DIASTOLIC_CUTS)))
+    return e.withColumns({
+        "systolic_blood_pressure": F.coalesce(F.col("systolic_blood_pressure").cast("double"), F.lit(float(SYSTOLIC_CUTS[0]))),
+        "diastolic_blood_pressure": F.coalesce(F.col("diastolic_blood_pressure").cast("double"), F.lit(float(DIASTOLIC_CUTS[0]))),
+        **{c: F.col(c).cast("double") for c in STRESS_FEATURES
+           if c not in ("systolic_blood_pressure", "diastolic_blood_pressure")}})
+
+
+def stress_learners(seed: int):
+    from plinth.operators.stacking import forest_learner, gbt_learner, ridge_learner
+    return {"ridge": ridge_learner(1.0), "gbt": gbt_learner(max_iter=30, max_depth=3, seed=seed),
+            "forest": forest_learner(num_trees=50, max_depth=5, seed=seed)}
+
+
+def stacked_stress(features: DataFrame, out: str, seed: int = 42, k: int = 5) -> tuple[DataFrame, dict]:
+    """Five-fold base models and a ridge stack over a prepared feature frame.
+
+    Writes every prediction (out-of-fold per base model and stack, test rows with fold null)
+    to ``out/predictions`` and returns them with the out-of-fold MAE per model and of the mean.
+    """
+    from plinth.operators.stacking import stacked_oof
+    labelled = features.where(F.col("stress_score").isNotNull())
+    folds = kfold(labelled.select("ID"), "ID", k, seed).select("ID", "fold")
+    train = labelled.join(folds, "ID")
+    test = features.where(F.col("stress_score").isNull())
+    res = stacked_oof(train, test, "ID", "fold", k, STRESS_FEATURES, "stress_score", stress_learners(seed))
+    res.write.mode("overwrite").parquet(f"{out}/predictions")
+    preds = features.sparkSession.read.parquet(f"{out}/predictions")
+    oof = preds.where(F.col("fold").isNotNull()).join(labelled.select("ID", "stress_score"), "ID")
+    mae = {f"oof_mae_{r['model']}": r["mae"] for r in
+           oof.groupBy("model").agg(F.avg(F.abs(F.col("prediction") - F.col("stress_score"))).alias("mae")).collect()}
+    mean = labelled.agg(F.avg("stress_score")).first()[0]
+    mae["oof_mae_mean"] = labelled.agg(F.avg(F.abs(F.col("stress_score") - F.lit(mean)))).first()[0]
+    return preds, mae
+
+
+def stress_stacking_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
+                        k: int = 5) -> DataFrame:
+    """Stress score for every unlabelled respondent from a stack of five-fold base models.
+
+    Stores out-of-fold and test predictions per model, appends the seed and out-of-fold MAE
+    to the run log and writes the submission CSV. Returns ``(ID, stress_score)`` in [0, 1].
+    """
+    from plinth.session import output_dir
+    from plinth.sources.files import append_run_metrics, write_csv
+    out = out_dir or output_dir(spark, "stress_stacking_job")
+    preds, mae = stacked_stress(stress_features(survey(spark, data_dir), seed), out, seed, k)
+    append_run_metrics(spark, f"{out}/runs", "stress_stacking_job", seed,
+                       {"folds": k, "learners": list(STRESS_LEARNERS), "meta": "ridge"}, mae)
+    result = preds.where((F.col("model") == "stack") & F.col("fold").isNull()).select(
+        "ID", F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)).alias("stress_score"))
+    write_csv(result, f"{out}/submission")
+    return result
