@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.numeric import number_from_text
 from plinth.operators.timeseries import interpolate_by_position, sliding_windows
-from plinth.session import output_dir
+from plinth.session import output_dir, require_checkpoint_dir
 from plinth.sources.tables import read_table
 
 PRICE_COLS = ["Open", "High", "Low", "Close"]
@@ -157,15 +157,8 @@ def price_window_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     the next) and adjusted; windows carry Open, High, Low, Close and Volume of the last
     ``size`` rows, oldest first, and the Open ``horizon`` rows ahead as the label.
     """
-    df = parsed_prices(spark, data_dir)
     w = Window.partitionBy("ticker").orderBy("Date")
-    splits = (df.withColumn("_prev", F.lag("Close").over(w)).where(F.col("_prev") > F.col("Close") * 20)
-              .groupBy("ticker").agg(F.min("Date").alias("_split")))
-    adj = df.join(splits, "ticker", "left")
-    before = F.col("_split").isNotNull() & (F.col("Date") < F.col("_split"))
-    adj = adj.withColumns({**{c: F.when(before, F.col(c) / ratio).otherwise(F.col(c)) for c in PRICE_COLS},
-                           "Volume": F.when(before, F.col("Volume") * ratio).otherwise(F.col("Volume"))}).drop("_split")
-    filled = fill_incomplete(adj, OHLCV)
+    filled = clean_prices(parsed_prices(spark, data_dir), ratio)
     lags = {f"{c}_{k}": F.lag(c, size - 1 - k).over(w) for c in OHLCV for k in range(size)}
     out = filled.select("ticker", F.col("Date").alias("end_date"), *[v.alias(k) for k, v in lags.items()],
                         F.lead("Open", horizon).over(w).alias("label"),
@@ -176,3 +169,90 @@ def price_window_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = out_dir or output_dir(spark, "price_window_job")
     res.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def clean_prices(df: DataFrame, ratio: float = 50.0, jump: float = 20.0) -> DataFrame:
+    """Adjust every ticker's split (a Close drop of over ``jump`` times between trading days) and fill gaps."""
+    w = Window.partitionBy("ticker").orderBy("Date")
+    splits = (df.withColumn("_prev", F.lag("Close").over(w)).where(F.col("_prev") > F.col("Close") * jump)
+              .groupBy("ticker").agg(F.min("Date").alias("_split")))
+    adj = df.join(splits, "ticker", "left")
+    before = F.col("_split").isNotNull() & (F.col("Date") < F.col("_split"))
+    adj = adj.withColumns({**{c: F.when(before, F.col(c) / ratio).otherwise(F.col(c)) for c in PRICE_COLS},
+                           "Volume": F.when(before, F.col("Volume") * ratio).otherwise(F.col("Volume"))}).drop("_split")
+    return fill_incomplete(adj, OHLCV)
+
+
+# Lagged inputs of the sequence model: scaled OHLCV of the ticker and the scaled Close of its partner series.
+SEQUENCE_INPUTS = [*OHLCV, "partner_close"]
+
+
+def paired_windows(prices: DataFrame, size: int = 5, horizon: int = 10,
+                   fit_before: str = "2020/01/01") -> tuple[DataFrame, DataFrame]:
+    """Scaled, paired windows per ticker and the scaling statistics.
+
+    Each ticker's OHLCV are standardised with population statistics of its rows before
+    ``fit_before``. The partner series of a ticker on a date is the mean scaled Close of all
+    other tickers that traded that day (with two tickers: the other one); it comes from one
+    per-date aggregate joined back, not from pairing rows. Windows hold the last ``size`` days
+    of every input, oldest first, and ``label_z`` is the scaled Open ``horizon`` rows ahead.
+    """
+    from plinth.operators.encoding import apply_standard_scale, fit_standard_scale
+    stats = fit_standard_scale(prices.where(F.col("Date") < fit_before), OHLCV, by=["ticker"])
+    z = apply_standard_scale(prices, stats, OHLCV, by=["ticker"]).select(
+        "ticker", "Date", F.col("Open").alias("open_raw"), *[F.col(f"{c}_z").alias(c) for c in OHLCV])
+    day = z.groupBy("Date").agg(F.sum("Close").alias("_sc"), F.count("Close").alias("_nc"))
+    z = z.join(day, "Date").withColumn(
+        "partner_close", F.when(F.col("_nc") > F.when(F.col("Close").isNull(), 0).otherwise(1),
+                                (F.col("_sc") - F.coalesce(F.col("Close"), F.lit(0.0)))
+                                / (F.col("_nc") - F.when(F.col("Close").isNull(), 0).otherwise(1)))).drop("_sc", "_nc")
+    w = Window.partitionBy("ticker").orderBy("Date")
+    lags = [F.lag(c, size - 1 - k).over(w).alias(f"{c}_{k}") for c in SEQUENCE_INPUTS for k in range(size)]
+    out = z.select("ticker", F.col("Date").alias("end_date"), "open_raw", *lags,
+                   F.lead("Open", horizon).over(w).alias("label_z"),
+                   F.lead("open_raw", horizon).over(w).alias("label"),
+                   F.row_number().over(w).alias("_pos"))
+    return out.where(F.col("_pos") >= size).drop("_pos"), stats
+
+
+def price_sequence_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5,
+                            horizon: int = 10, holdout_from: str = "2024/01/01", alpha: float = 1.0,
+                            ratio: float = 50.0) -> DataFrame:
+    """Fit a linear autoregressive sequence model on paired windows and predict the Open ``horizon`` days ahead.
+
+    The model is a ridge regression over every lagged input (one distributed Gram-sum
+    aggregate, then a small solve), trained on windows ending before ``holdout_from`` and
+    scored on the later ones against the naive forecast (the window's last Open). Windows
+    at the end of each series, whose target day has not come yet, are forecast as well.
+    Returns ``(ticker, end_date, split, label, prediction, naive)`` and logs the holdout MAE.
+    """
+    from plinth.operators.models import fit_ridge, predict_ridge
+    from plinth.sources.files import append_run_metrics
+    out = out_dir or output_dir(spark, "price_sequence_forecast")
+    wins, stats = paired_windows(clean_prices(parsed_prices(spark, data_dir), ratio), size, horizon)
+    feats = [f"{c}_{k}" for c in SEQUENCE_INPUTS for k in range(size)]
+    complete = F.lit(True)
+    for f in feats:
+        complete = complete & F.col(f).isNotNull()
+    wins = wins.where(complete)
+    split = (F.when(F.col("label").isNull(), "forecast").when(F.col("end_date") < holdout_from, "train")
+             .otherwise("holdout"))
+    require_checkpoint_dir(spark)
+    # The fit, the scoring and the write all read the windows; build them once.
+    wins = wins.withColumn("split", split).checkpoint()
+    model = fit_ridge(wins.where(F.col("split") == "train"), feats, "label_z", alpha)
+    sd = F.col("Open__sd")
+    scale = stats.select("ticker", F.col("Open__mu").alias("_m"),
+                         F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd).alias("_s"))
+    scored = predict_ridge(wins, model, "_pz").join(scale, "ticker")
+    res = scored.select("ticker", "end_date", "split", "label",
+                        (F.col("_pz") * F.col("_s") + F.col("_m")).alias("prediction"),
+                        F.col("open_raw").alias("naive"))
+    res.write.mode("overwrite").parquet(f"{out}/predictions")
+    res = spark.read.parquet(f"{out}/predictions")
+    m = res.where(F.col("split") == "holdout").agg(
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("holdout_mae"),
+        F.avg(F.abs(F.col("naive") - F.col("label"))).alias("naive_mae")).first().asDict()
+    append_run_metrics(spark, f"{out}/runs", "price_sequence_forecast", 0,
+                       {"size": size, "horizon": horizon, "alpha": alpha, "holdout_from": holdout_from}, m)
+    return res
