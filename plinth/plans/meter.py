@@ -105,23 +105,26 @@ def load_baseline_forecast(spark: SparkSession, data_dir: str,
 
     The forecast for a scored hour is the training mean of the same building, hour of day and
     weekday; missing levels fall back to (building, hour), the building, then the global mean.
-    Level means come from one grouping-sets aggregate (partial aggregation map-side), and are
-    joined back on their keys, so a building holding most rows is split by adaptive skew joins.
+    The finest level is one partial (map-side) aggregate of sums and counts; the coarser levels
+    roll up from it, so the readings are scanned once for all three. Level means are joined
+    back on their keys, so a building holding most rows is split by adaptive skew joins.
+    Exact repeats are identical copies, so the non-null filter runs below their collapse and
+    reaches the scan.
     """
-    r = readings(spark, data_dir, ["num_date_time", "building_num", "date_text", "power_consumption"])
-    r = r.where(F.col("power_consumption").isNotNull()).select(
+    raw = read_table(spark, data_dir, "meter_readings", ["num_date_time", "building_num", "date_text", "power_consumption"])
+    r = collapse_repeats(raw.where(F.col("power_consumption").isNotNull()), ["num_date_time"]).withColumn(
+        "ts", parse_hour_text("date_text"))
+    r = r.select(
         "building_num", "ts", F.col("power_consumption").alias("y"),
         F.hour("ts").alias("h"), F.weekday("ts").alias("wd"))
     cut, end = F.lit(cutoff).cast("timestamp_ntz"), F.lit(score_end).cast("timestamp_ntz")
     fit = r.where(F.col("ts") < cut)
     score = r.where((F.col("ts") >= cut) & (F.col("ts") <= end))
-    levels = (fit.groupingSets([["building_num", "h", "wd"], ["building_num", "h"], ["building_num"]],
-                               "building_num", "h", "wd")
-              .agg(F.avg("y").alias("m"), F.grouping_id().alias("g")))
-    l1 = levels.where("g = 0").select("building_num", "h", "wd", F.col("m").alias("m1"))
-    l2 = levels.where("g = 1").select("building_num", "h", F.col("m").alias("m2"))
-    l3 = levels.where("g = 3").select("building_num", F.col("m").alias("m3"))
-    glob = fit.agg(F.avg("y").alias("m4"))
+    fine = fit.groupBy("building_num", "h", "wd").agg(F.sum("y").alias("_s"), F.count("y").alias("_c"))
+    l1 = fine.select("building_num", "h", "wd", (F.col("_s") / F.col("_c")).alias("m1"))
+    l2 = fine.groupBy("building_num", "h").agg((F.sum("_s") / F.sum("_c")).alias("m2"))
+    l3 = fine.groupBy("building_num").agg((F.sum("_s") / F.sum("_c")).alias("m3"))
+    glob = fine.agg((F.sum("_s") / F.sum("_c")).alias("m4"))
     s = (score.join(l1, ["building_num", "h", "wd"], "left").join(l2, ["building_num", "h"], "left")
          .join(l3, ["building_num"], "left"))
     s = attach_scalars(s, glob)
