@@ -77,3 +77,88 @@ def running_sums(df: DataFrame, order_by: list[Column], cols: list[str], prefix:
     out = local.join(F.broadcast(offsets), "_part", "left")
     return (out.withColumns({f"{prefix}{c}": F.col(f"_o_{c}") + F.col(f"_l_{c}") for c in cols})
             .drop("_part", *[f"_l_{c}" for c in cols], *[f"_o_{c}" for c in cols]))
+
+
+def dedupe_first(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """Keep the first row per key by ``order_by`` (ascending; later columns break ties).
+
+    A ``min_by`` aggregate over the whole row is combined map-side, so a key holding most
+    rows is reduced by every task rather than sorted in one (``dropDuplicates`` would keep
+    an arbitrary row).
+    """
+    rest = [c for c in df.columns if c not in keys]
+    best = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order_by]))
+    return df.groupBy(*keys).agg(best.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]) \
+        .select(*df.columns)
+
+
+def best_per_group(trials: DataFrame, group: str, score: str, order_col: str, maximize: bool = True,
+                   state_col: str | None = "state", complete: str = "COMPLETE") -> DataFrame:
+    """Best completed trial per group; the earliest (smallest ``order_col``) wins ties.
+
+    One partial ``max_by``/``min_by`` aggregate over the whole row.
+    """
+    rows = trials.where(F.col(state_col) == complete) if state_col else trials
+    rows = rows.where(F.col(score).isNotNull())
+    rest = [c for c in trials.columns if c != group]
+    whole = F.struct(*[F.col(c) for c in rest])
+    if maximize:
+        best = F.max_by(whole, F.struct(F.col(score), -F.col(order_col).cast("double")))
+    else:
+        best = F.min_by(whole, F.struct(F.col(score), F.col(order_col).cast("double")))
+    return rows.groupBy(group).agg(best.alias("_row")).select(group, *[F.col(f"_row.{c}").alias(c) for c in rest]) \
+        .select(*trials.columns)
+
+
+def head_rows(df: DataFrame, order_by: list, n: int = 0) -> DataFrame:
+    """First ``n`` rows in ``order_by`` order; 0 keeps every row (sorted).
+
+    A positive ``n`` plans as a take-ordered top-k: each task keeps its own best ``n`` and only
+    those are merged.
+    """
+    ordered = df.orderBy(*order_by)
+    return ordered.limit(n) if n > 0 else ordered
+
+
+def top_k(df: DataFrame, score: str, k: int, name: str) -> DataFrame:
+    """The ``k`` highest-scoring rows, ties by ascending ``name``; a top-k report."""
+    return df.orderBy(F.desc(score), F.asc(name)).limit(k)
+
+
+def accepted_runs(runs: DataFrame, value: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
+    """Runs whose ``value`` column (or JSON path ``scores.$.name`` given as ``'scores:name'``) lies in [lo, hi]."""
+    if ":" in value:
+        col, key = value.split(":", 1)
+        v = F.get_json_object(F.col(col), f"$.{key}").cast("double")
+    else:
+        v = F.col(value).cast("double")
+    cond = v.isNotNull()
+    if lo is not None:
+        cond = cond & (v >= lo)
+    if hi is not None:
+        cond = cond & (v <= hi)
+    return runs.where(cond)
+
+
+def union_tagged(frames: dict[str, DataFrame], tag_col: str = "source") -> DataFrame:
+    """Stack frames by column name with a source tag, keeping duplicates; missing columns are null."""
+    out = None
+    for tag, df in frames.items():
+        t = df.withColumn(tag_col, F.lit(tag))
+        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
+def split_by_tag(df: DataFrame, tag: str, tag_col: str = "source") -> DataFrame:
+    """The rows of one source of a tagged union, without the tag column."""
+    return df.where(F.col(tag_col) == tag).drop(tag_col)
+
+
+def distinct_union(frames: list[DataFrame], col: str) -> DataFrame:
+    """Distinct non-null values (array elements are flattened) of ``col`` across all frames."""
+    out = None
+    for df in frames:
+        c = F.explode(col) if df.schema[col].dataType.typeName() == "array" else F.col(col)
+        v = df.select(c.alias(col))
+        out = v if out is None else out.unionByName(v)
+    return out.where(F.col(col).isNotNull()).distinct()

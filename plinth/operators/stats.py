@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,3 +138,76 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
                              F.lit(cols[j]).alias("b"), F.col(f"r_{i}_{j}").alias("r")) for i, j in pairs])
     return row.select(F.explode(arr).alias("kv")).select("kv.*")
 
+
+
+def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Square pairwise-complete Pearson matrix in long form ``(a, b, r)``, diagonal 1, symmetric.
+
+    Built from the one-pass pair aggregate; constant columns correlate 0 with everything else.
+    """
+    pairs = correlation_pairs(df, cols) if len(cols) > 1 else None
+    diag = df.sparkSession.createDataFrame([(c, c, 1.0) for c in cols], "a string, b string, r double")
+    if pairs is None:
+        return diag
+    upper = pairs.select("a", "b", "r")
+    return diag.unionByName(upper).unionByName(upper.select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+
+
+def target_correlation(df: DataFrame, cols: list[str], target: str) -> DataFrame:
+    """Features ranked by guarded Pearson correlation with ``target`` (absolute value first, then name).
+
+    One aggregate pass; returns ``(feature, r, abs_r, rank)`` with rank 1 the strongest.
+    """
+    y = F.col(target).cast("double")
+    row = df.agg(*[pearson(F.col(c).cast("double"), y).alias(f"_r{i}") for i, c in enumerate(cols)])
+    arr = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_r{i}").alias("r")) for i, c in enumerate(cols)])
+    long = row.select(F.explode(arr).alias("kv")).select("kv.feature", "kv.r").withColumn("abs_r", F.abs("r"))
+    w = Window.orderBy(F.desc("abs_r"), "feature")
+    return long.withColumn("rank", F.row_number().over(w))
+
+
+def tail_contrast(df: DataFrame, cols: list[str], target: str, id_col: str, frac: float = 0.2) -> DataFrame:
+    """Per feature: mean over the top ``floor(n*frac)`` rows by target minus the mean over the bottom ones.
+
+    Rows with a null target are left out; ties in the target are broken by ``id_col``. Positions
+    come from a distributed row index, so no ordering is done in one task.
+    Returns ``(feature, top_mean, bottom_mean, contrast)``.
+    """
+    rows = df.where(F.col(target).isNotNull())
+    idx = row_index(rows, [F.col(target), F.col(id_col)], name="_pos")
+    n = rows.count()
+    m = int(n * frac)
+    top, bottom = F.col("_pos") >= n - m, F.col("_pos") < m
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs += [F.avg(F.when(top, x)).alias(f"_t{i}"), F.avg(F.when(bottom, x)).alias(f"_b{i}")]
+    row = idx.agg(*aggs)
+    arr = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_t{i}").alias("top_mean"),
+                             F.col(f"_b{i}").alias("bottom_mean")) for i, c in enumerate(cols)])
+    return (row.select(F.explode(arr).alias("kv")).select("kv.*")
+            .withColumn("contrast", F.col("top_mean") - F.col("bottom_mean")))
+
+
+def fold_summary(scores: DataFrame, fold_col: str = "fold", metrics: list[str] | None = None) -> DataFrame:
+    """Metric rows per fold plus one ``Mean`` row: the unweighted mean over folds.
+
+    ``fold`` becomes text so the summary row can carry the label.
+    """
+    metrics = metrics or [c for c in scores.columns if c != fold_col]
+    per_fold = scores.select(F.col(fold_col).cast("string").alias(fold_col), *metrics)
+    mean = scores.agg(*[F.avg(c).alias(c) for c in metrics]).select(F.lit("Mean").alias(fold_col), *metrics)
+    return per_fold.unionByName(mean)
+
+
+def count_matrix(df: DataFrame, id_col: str, token_col: str, vocabulary: list[str] | None = None,
+                 prefix: str = "") -> DataFrame:
+    """One count column per token in the sorted vocabulary, per id; 0 where a token is absent.
+
+    The vocabulary (distinct tokens, when not given) is one small distinct aggregate; a pivot
+    with the value list fixed keeps the count a single partial aggregation.
+    """
+    vocab = vocabulary if vocabulary is not None else sorted(
+        r[0] for r in df.where(F.col(token_col).isNotNull()).select(token_col).distinct().collect())
+    wide = df.groupBy(id_col).pivot(token_col, vocab).count().fillna(0, subset=vocab)
+    return wide.select(id_col, *[F.col(f"`{v}`").cast("bigint").alias(f"{prefix}{v}") for v in vocab])
