@@ -698,3 +698,29 @@ FROM meter_readings WHERE power_consumption IS NOT NULL
 """
 
 
+
+
+def meter_solar_hourly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's daily solar energy (kWh) spread over that day's readings by their sunshine share.
+
+    Hours without sunshine get 0; a day whose sunshine sums to 0 (or is all missing) gives 0 to
+    every hour. The daily totals and weight sums are partial aggregates joined back on
+    (building, day).
+    """
+    from plinth.operators.timeseries import allocate_by_share
+    r = read_table(spark, data_dir, "meter_readings", ["num_date_time", "building_num", "date_text", "sunshine", "solar"])
+    r = collapse_repeats(r, ["num_date_time"]).withColumn("day", F.substring("date_text", 1, 8))
+    day = r.groupBy("building_num", "day").agg(F.coalesce(F.sum("solar") / 3.6, F.lit(0.0)).alias("daily_solar_kwh"))
+    j = r.join(day, ["building_num", "day"], "left").withColumn("_w", clip(F.col("sunshine"), 0.0, 1.0))
+    out = allocate_by_share(j, ["building_num", "day"], "daily_solar_kwh", "_w", "solar_kwh_share")
+    return out.select("num_date_time", "daily_solar_kwh", "solar_kwh_share")
+
+
+METER_SOLAR_HOURLY_SHARE_SQL = """
+WITH r AS (SELECT DISTINCT num_date_time, building_num, substr(date_text, 1, 8) AS day, sunshine, solar FROM meter_readings),
+w AS (SELECT *, CASE WHEN sunshine < 0 THEN 0 WHEN sunshine > 1 THEN 1 ELSE sunshine END AS wt FROM r),
+d AS (SELECT building_num, day, coalesce(sum(solar) / 3.6, 0) AS daily_solar_kwh, sum(wt) AS wsum FROM w GROUP BY ALL)
+SELECT num_date_time, daily_solar_kwh,
+       coalesce(CASE WHEN wsum > 0 THEN coalesce(wt, 0) / wsum END * daily_solar_kwh, 0) AS solar_kwh_share
+FROM w JOIN d USING (building_num, day)
+"""

@@ -584,3 +584,31 @@ def molecule_knn_impute(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return (g.withColumnRenamed("graph_id", "ID").drop("radius_of_gyration").join(filled, "ID")
             .select("ID", F.col("n_atoms").cast("bigint"), F.col("n_bonds").cast("bigint"),
                     F.col("n_aromatic").cast("bigint"), "radius_of_gyration", "imputed", "n_neighbours"))
+
+
+def _labelled_descriptors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    mol = read_table(spark, data_dir, "molecules", ["ID", "Inhibition"]).where(F.col("Inhibition").isNotNull())
+    d = molecule_descriptors(spark, data_dir)
+    cols = [c for c in d.columns if c != "graph_id"]
+    return mol.join(d, mol.ID == d.graph_id).drop("graph_id"), cols
+
+
+def molecule_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptor columns ranked by Pearson correlation with inhibition over labelled molecules.
+
+    Correlation is 0 for a constant column. Returns ``(feature, r, abs_r, rank)``; rank 1 is the
+    strongest absolute correlation, ties by name.
+    """
+    from plinth.operators.stats import target_correlation
+    j, cols = _labelled_descriptors(spark, data_dir)
+    return target_correlation(j, cols, "Inhibition")
+
+
+def molecule_tail_contrast(spark: SparkSession, data_dir: str, frac: float = 0.2) -> DataFrame:
+    """Per descriptor: mean over the top fifth of labelled molecules by inhibition minus the bottom fifth.
+
+    Ties in inhibition are broken by molecule id. Returns ``(feature, top_mean, bottom_mean, contrast)``.
+    """
+    from plinth.operators.stats import tail_contrast
+    j, cols = _labelled_descriptors(spark, data_dir)
+    return tail_contrast(j, cols, "Inhibition", "ID", frac)

@@ -14,6 +14,7 @@ CASES = [
     (m.meter_weather_indices, m.METER_WEATHER_INDICES_SQL),
     (m.meter_solar_geometry, m.METER_SOLAR_GEOMETRY_SQL),
     (m.meter_daily_totals, m.METER_DAILY_TOTALS_SQL),
+    (m.meter_solar_hourly_share, m.METER_SOLAR_HOURLY_SHARE_SQL),
     (m.meter_pv_features, m.METER_PV_FEATURES_SQL),
     (m.meter_interpolate_gaps, m.METER_INTERPOLATE_GAPS_SQL),
     (m.meter_fill_directional, m.METER_FILL_DIRECTIONAL_SQL),

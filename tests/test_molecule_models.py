@@ -38,3 +38,24 @@ def test_ensemble_job_law(spark, sf_dir, tmp_path):
         __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy())))
     assert blend >= max(base.values())
     assert blend > mean_score
+
+
+def test_descriptor_rankings_match_pandas(spark, sf_dir):
+    import numpy as np
+
+    d = m.molecule_descriptors(spark, sf_dir).toPandas()
+    mol = spark.read.parquet(f"{sf_dir}/molecules.parquet").select("ID", "Inhibition").toPandas()
+    j = mol.dropna(subset=["Inhibition"]).merge(d, left_on="ID", right_on="graph_id")
+    cols = [c for c in d.columns if c != "graph_id"]
+    got = {r.feature: r for r in m.molecule_target_correlation(spark, sf_dir).collect()}
+    for c in cols:
+        x, y = j[c].astype(float), j["Inhibition"].astype(float)
+        want = 0.0 if x.std(ddof=0) == 0 else float(np.corrcoef(x, y)[0, 1])
+        assert abs(got[c].r - want) < 1e-9, c
+    assert sorted(r.rank for r in got.values()) == list(range(1, len(cols) + 1))
+    order = j.sort_values(["Inhibition", "ID"]).reset_index(drop=True)
+    k = int(len(order) * 0.2)
+    tail = {r.feature: r.contrast for r in m.molecule_tail_contrast(spark, sf_dir).collect()}
+    for c in cols:
+        want = order[c].iloc[len(order) - k:].astype(float).mean() - order[c].iloc[:k].astype(float).mean()
+        assert abs(tail[c] - want) < 1e-9, c
