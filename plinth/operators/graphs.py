@@ -94,3 +94,32 @@ def morgan_bits(nodes: DataFrame, edges: DataFrame, radius: int = 2, bits: int =
     return (allids.select("graph_id", F.pmod(F.col("ident"), F.lit(bits)).cast("int").alias("bit")).distinct()
             .groupBy("graph_id").agg(F.array_sort(F.collect_list("bit")).alias("bits"))
             .withColumn("n_bits", F.size("bits").cast("bigint")))
+
+
+# Bond stereo classes, in the order of the one-hot columns.
+STEREO_CLASSES = ["STEREONONE", "STEREOE", "STEREOZ", "STEREOANY"]
+
+
+def edge_features(edges: DataFrame) -> DataFrame:
+    """Per bond: order (1, 1.5, 2 or 3), conjugation and ring flags as 0/1, and one-hot stereo class."""
+    return edges.withColumns({
+        "bond_order": F.col("bond_order").cast("double"),
+        "conjugated": F.coalesce(F.col("conjugated"), F.lit(False)).cast("int"),
+        "in_ring": F.coalesce(F.col("in_ring"), F.lit(False)).cast("int"),
+        **{f"stereo_{s[6:].lower()}": F.coalesce(F.col("stereo") == F.lit(s), F.lit(False)).cast("int")
+           for s in STEREO_CLASSES}})
+
+
+def adjacency_to_edges(df: DataFrame, graph_col: str, matrix_col: str, weight_col: str | None = None) -> DataFrame:
+    """Cells equal to 1 of a square adjacency matrix become ``(graph, src, dst, weight)`` edges.
+
+    ``weight_col`` names a matching matrix of edge weights (1.0 when absent). Both matrices are
+    exploded per row, so no graph is gathered anywhere.
+    """
+    rows = df.select(graph_col, F.posexplode(matrix_col).alias("src", "_row"),
+                     *([F.col(weight_col)] if weight_col else []))
+    cells = rows.select(graph_col, "src", F.posexplode("_row").alias("dst", "_v"),
+                        *([F.col(weight_col)[F.col("src")].alias("_wrow")] if weight_col else []))
+    weight = F.col("_wrow")[F.col("dst")].cast("double") if weight_col else F.lit(1.0)
+    return cells.where(F.col("_v") == 1).select(graph_col, F.col("src").cast("int"), F.col("dst").cast("int"),
+                                                weight.alias("weight"))

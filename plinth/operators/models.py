@@ -153,3 +153,17 @@ def predict_ridge_by_group(df: DataFrame, models: DataFrame, group: list[str], f
     for i, f in enumerate(features):
         expr = expr + F.col("coef")[i] * F.col(f).cast("double")
     return j.withColumn(out, expr).drop("intercept", "coef")
+
+
+def score_rows(model: PipelineModel, df: DataFrame, id_col: str, fallback: float = 0.5,
+               out: str = "prediction", classifier: bool = True) -> DataFrame:
+    """Score every row; rows the model cannot score (missing, NaN or out-of-range output) get ``fallback``.
+
+    Returns ``(id, out, flagged)`` with ``flagged`` true where the fallback was used.
+    """
+    scored = positive_probability(model, df, "_p") if classifier else predict(model, df, "_p")
+    ok = F.col("_p").isNotNull() & ~F.isnan("_p")
+    if classifier:
+        ok = ok & (F.col("_p") >= 0) & (F.col("_p") <= 1)
+    return scored.select(id_col, F.when(ok, F.col("_p")).otherwise(F.lit(float(fallback))).alias(out),
+                         (~ok).alias("flagged"))
