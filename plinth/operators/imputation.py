@@ -103,3 +103,35 @@ def knn_mean_fill(df: DataFrame, id_col: str, features: list[str], target: str,
             .select(id_col, F.coalesce(F.col(target), F.col("_fill")).alias(target),
                     (F.col(target).isNull() & F.col("_fill").isNotNull()).alias("imputed"),
                     F.col("n_neighbours").cast("bigint").alias("n_neighbours")))
+
+
+def repair_sensor(df: DataFrame, key: str, bad_keys: list, col: str, gate: str, features: list[str],
+                  learner: Callable) -> DataFrame:
+    """Overwrite ``col`` for ``bad_keys`` with a model trained on the healthy keys' gated rows.
+
+    The learner fits ``col`` from ``features`` on rows of other keys where ``gate`` is true
+    (for example daylight). Bad keys get the prediction floored at 0 where ``gate`` holds and 0
+    elsewhere; all other rows are unchanged.
+    """
+    bad = F.col(key).isin(*bad_keys)
+    healthy = df.where(~bad & F.col(gate) & F.col(col).isNotNull())
+    scorer = learner(healthy, features, col)
+    fixed = scorer(df.where(bad)).withColumn(
+        col, F.when(F.col(gate), F.greatest(F.col("prediction").cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
+    ).drop("prediction")
+    return df.where(~bad).unionByName(fixed.select(*df.columns))
+
+
+def predict_covariate(train: DataFrame, test: DataFrame, col: str, gate: str, features: list[str],
+                      learner: Callable, lo: float | None = 0.0, hi: float | None = None) -> DataFrame:
+    """Add ``col`` to ``test`` (which lacks it) from a model fitted on ``train``'s gated rows.
+
+    0 where ``gate`` is false; otherwise the prediction clipped to ``[lo, hi]``.
+    """
+    scorer = learner(train.where(F.col(gate) & F.col(col).isNotNull()), features, col)
+    p = F.col("prediction").cast("double")
+    if lo is not None:
+        p = F.greatest(p, F.lit(float(lo)))
+    if hi is not None:
+        p = F.least(p, F.lit(float(hi)))
+    return scorer(test).withColumn(col, F.when(F.col(gate), p).otherwise(F.lit(0.0))).drop("prediction")

@@ -52,3 +52,32 @@ def encode_words(fit: DataFrame, df: DataFrame, id_col: str, text: str, out: str
         out, F.concat(F.array_repeat(F.lit(0).cast("bigint"), F.greatest(F.col("_L") - F.size("_ids"), F.lit(0))),
                       F.col("_ids").cast("array<bigint>")))
     return padded.drop("_ids", "_L")
+
+
+def render_prompts(df: DataFrame, templates: DataFrame, form: str, category: str, examples: DataFrame | None = None,
+                   fields: list[str] | None = None, out: str = "prompt") -> DataFrame:
+    """Fill a template chosen by (form, category) for every row.
+
+    ``templates`` has ``(form, category, template)``; a null category matches any. The template
+    text may hold ``{examples}`` (the category's examples, numbered ``1. ...`` in ``n`` order,
+    from ``examples(category, n, text)``), ``{record}`` (the row's ``fields`` as JSON) and
+    ``{<field>}`` for each listed field. Rows without a template get null.
+    """
+    fields = fields or [c for c in df.columns if c not in (form, category)]
+    exact = templates.where(F.col("category").isNotNull())
+    fallback = templates.where(F.col("category").isNull()).select(F.col("form").alias("_f2"), F.col("template").alias("_t2"))
+    j = (df.join(exact.select(F.col("form").alias("_f1"), F.col("category").alias("_c1"), F.col("template").alias("_t1")),
+                 (F.col(form) == F.col("_f1")) & (F.col(category) == F.col("_c1")), "left")
+         .join(fallback, F.col(form) == F.col("_f2"), "left"))
+    text = F.coalesce(F.col("_t1"), F.col("_t2"))
+    if examples is not None:
+        numbered = examples.groupBy(F.col("category").alias("_ec")).agg(
+            F.sort_array(F.collect_list(F.struct("n", "text"))).alias("_ex"))
+        j = j.join(numbered, F.col(category) == F.col("_ec"), "left")
+        listing = F.array_join(F.transform(F.coalesce(F.col("_ex"), F.array()),
+                                           lambda e, i: F.concat((i + 1).cast("string"), F.lit(". "), e["text"])), "\n")
+        text = F.replace(text, F.lit("{examples}"), listing)
+    text = F.replace(text, F.lit("{record}"), F.to_json(F.struct(*fields)))
+    for f in fields:
+        text = F.replace(text, F.lit("{" + f + "}"), F.coalesce(F.col(f).cast("string"), F.lit("")))
+    return j.withColumn(out, text).select(*df.columns, out)

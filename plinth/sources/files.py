@@ -22,8 +22,19 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, s
     return path
 
 
+# Charsets Spark reads without the legacy Java-charset switch.
+STANDARD_CHARSETS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32", "UTF-32BE",
+                     "UTF-32LE"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """Headered CSV in UTF-8 (a BOM is stripped) or another charset such as ``x-windows-949``."""
+    """Headered CSV in UTF-8 (a BOM is stripped) or another charset such as ``x-windows-949``.
+
+    Spark accepts only the standard Unicode and Latin charsets by default; for any other one
+    this turns on ``spark.sql.legacy.javaCharsets`` in the session, which admits every Java charset.
+    """
+    if encoding.upper().replace("_", "-") not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     r = spark.read.option("header", True).option("encoding", encoding)
     r = r.schema(schema) if schema else r.option("inferSchema", False)
     df = r.csv(path)
@@ -66,3 +77,88 @@ def write_quarantine(df: DataFrame, path: str, reason_col: str = "reason") -> Da
     bad = df.where(F.col(reason_col).isNotNull())
     bad.write.mode("overwrite").partitionBy(reason_col).parquet(path)
     return bad
+
+
+# Charsets tried, in order, when a text file's encoding is not known.
+DEFAULT_ENCODINGS = ["UTF-8", "x-windows-949"]
+SAMPLE_BYTES = 65536
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def _sample(spark: SparkSession, path: str, limit: int = SAMPLE_BYTES) -> bytes:
+    """The first ``limit`` bytes of a file (or of the first part file of a folder)."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        files = [s.getPath() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+        if not files:
+            return b""
+        p = sorted(files, key=lambda x: x.getName())[0]
+    stream = fs.open(p)
+    try:
+        # a byte[] returned by a JVM call arrives as Python bytes
+        return bytes(stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def read_first_available(spark: SparkSession, paths: list[str], encodings: list[str] | None = None,
+                         schema: str | None = None) -> DataFrame:
+    """Read the first existing path: Parquet by its extension, otherwise headered CSV in the first
+    charset that decodes a bounded byte sample; Parquet is the last resort for undecodable text.
+
+    Only the sample (at most 64 KiB) is read on the driver; the file itself is read by Spark.
+    """
+    for path in paths:
+        if not path_exists(spark, path):
+            continue
+        if path.rstrip("/").endswith(".parquet"):
+            return spark.read.parquet(path)
+        sample = _sample(spark, path)
+        for enc in encodings or DEFAULT_ENCODINGS:
+            try:
+                sample.decode("cp949" if enc.lower() in ("x-windows-949", "cp949", "euc-kr") else enc)
+            except UnicodeDecodeError:
+                continue
+            return read_csv(spark, path, schema, enc)
+        return spark.read.parquet(path)
+    raise FileNotFoundError(f"none of the paths exists: {paths}")
+
+
+def write_json_records(df: DataFrame, path: str, key: str) -> str:
+    """Store records per entity as JSON lines, one folder per ``key`` value (``key=<id>``).
+
+    Records are written as rows, never gathered into one array per entity, so an entity
+    with many records is written by many tasks.
+    """
+    df.repartition(key).write.mode("overwrite").partitionBy(key).json(path)
+    return path
+
+
+def read_json_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read records stored by ``write_json_records``; the key comes back from the folder names."""
+    r = spark.read.schema(schema) if schema else spark.read
+    return r.json(path)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: str, key: str = "id",
+                     name_pattern: str = r"([^/]+)\.json$") -> DataFrame:
+    """Files that each hold one JSON array of records for one entity, the entity id in the file name.
+
+    ``schema`` describes one record; each file is parsed whole (``multiLine``) and its array
+    exploded, with ``key`` taken from the file name by ``name_pattern``.
+    """
+    raw = spark.read.option("wholetext", True).text(path).select(
+        "value", F.regexp_extract(F.col("_metadata.file_path"), name_pattern, 1).alias(key))
+    recs = raw.select(key, F.explode_outer(F.from_json("value", f"array<struct<{schema}>>")).alias("_r"))
+    return recs.select(key, "_r.*")
