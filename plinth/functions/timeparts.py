@@ -67,3 +67,9 @@ def season_phase(ts: Column, start_md: str = "06-01", end_md: str = "09-01") ->
     share = elapsed.cast("double") / length.cast("double")
     angle = F.lit(2 * math.pi) * share
     return F.when(inside, F.sin(angle)), F.when(inside, F.cos(angle))
+
+
+def week_chunk(ts: str | Column) -> Column:
+    """Weeks since 1970-01-05 (a Monday): a chunk id that rises with time, for chunked series windows."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.datediff(F.to_date(c), F.lit("1970-01-05").cast("date")) / 7)

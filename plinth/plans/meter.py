@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.numeric import clip
-from plinth.functions.timeparts import calendar_parts, cyclical, days_in_month, parse_hour_text, season_phase
+from plinth.functions.timeparts import calendar_parts, cyclical, days_in_month, parse_hour_text, season_phase, week_chunk
 from plinth.functions.weather import cooling_degree, discomfort_index, perceived_temperature, solar_geometry
 from plinth.operators.relational import assign_groups, attach_scalars, exclude_intervals
 from plinth.operators.rows import collapse_repeats
@@ -379,7 +379,8 @@ def meter_interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear fill of temperature, wind speed and humidity by row position per building."""
     r = readings(spark, data_dir, ["num_date_time", "building_num", "date_text", "temperature", "windspeed", "humidity"])
     r = r.withColumns({c: F.when(F.col(c) != 0, F.col(c)) for c in ("windspeed", "humidity")})
-    out = interpolate_by_position(r, ["building_num"], ["ts"], ["temperature", "windspeed", "humidity"], edges="both")
+    out = interpolate_by_position(r, ["building_num"], ["ts"], ["temperature", "windspeed", "humidity"], edges="both",
+                                  chunk=week_chunk("ts"))
     return out.select("num_date_time", "temperature", "windspeed", "humidity")
 
 
@@ -416,7 +417,7 @@ def meter_fill_directional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward then backward fill of precipitation, sunshine and solar per building in time order."""
     cols = ["precipitation", "sunshine", "solar"]
     r = readings(spark, data_dir, ["num_date_time", "building_num", "date_text", *cols])
-    return fill_directional(r, ["building_num"], ["ts"], cols).select("num_date_time", *cols)
+    return fill_directional(r, ["building_num"], ["ts"], cols, chunk=week_chunk("ts")).select("num_date_time", *cols)
 
 
 METER_FILL_DIRECTIONAL_SQL = """

@@ -78,7 +78,8 @@ def fill_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         any_null = any_null | F.col(c).isNull()
     blank = df.withColumns({c: F.when(~any_null, F.col(c)) for c in cols})
-    return interpolate_by_position(blank, ["ticker"], ["Date"], cols, edges="forward")
+    # Dates are 'yyyy/MM/dd' text, so the year prefix rises with the series order.
+    return interpolate_by_position(blank, ["ticker"], ["Date"], cols, edges="forward", chunk=F.substring("Date", 1, 4))
 
 
 def price_fill_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
