@@ -130,3 +130,11 @@ def test_allocate_by_share(spark):
     got = sorted((r.b, r.day, -1.0 if r.w is None else r.w, r.part)
                  for r in timeseries.allocate_by_share(df, ["b", "day"], "total", "w", "part").collect())
     assert [g[3] for g in got] == [2.5, 7.5, 0.0, 0.0, 5.0]
+
+
+def test_most_frequent_breaks_ties_by_smallest_value(spark):
+    from plinth.operators.cleaning import most_frequent
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,), (None,)], "v string")
+    assert most_frequent(df, "v") == "a"
+    assert most_frequent(df.where("v = 'c'"), "v") == "c"
+    assert most_frequent(df.where("v IS NULL"), "v") is None
