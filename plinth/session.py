@@ -66,10 +66,10 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh per-run folder for a job's outputs, under the shared checkpoint folder.
 
     Spark writers create the folder; the unique suffix keeps reruns from touching older output.
+    Without a configured folder, a local-mode session gets a scratch one; a cluster session
+    must name shared storage in ``spark.checkpoint.dir``.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output folder")
+    base = require_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/outputs/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
