@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plinth.llm.exact_dedup import label_exact_duplicates
+from plinth.llm.mixing import plan_mix
 from plinth.sources.tables import read_table
 
 # Texts equal but for the case of A-Z form a group; its row with the largest doc_id stays.
@@ -22,3 +24,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the duplicate that stays in its place: the newest (largest doc_id)."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return label_exact_duplicates(docs, keep="largest")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    return plan_mix(docs).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        "row.source", "copies")
