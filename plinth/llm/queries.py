@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.exact_dedup import label_exact_duplicates
+from plinth.llm.fingerprints import compare_with_edits
 from plinth.llm.mixing import plan_mix
+from plinth.llm.token_counts import token_count
+from plinth.llm.url_filter import judge_urls
 from plinth.sources.tables import read_table
 
 # Texts equal but for the case of A-Z form a group; its row with the largest doc_id stays.
@@ -32,3 +37,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "row.source", "copies")
+
+
+# Host, start of the path, and whether the rule blocks.
+URL_RULES = [("net", "/", True), ("example.net", "/en/", False), ("example.com", "/de/", True), ("org", "/fr/", False)]
+
+URL_VERDICTS_SQL = """
+WITH rules(h, p, verdict) AS (VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+                                     ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
+parts AS (
+    SELECT page_id, url,
+           translate(regexp_extract(coalesce(url, ''), '^(?s:.*?)://([^/?#]*)([^?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '^(?s:.*?)://([^/?#]*)([^?#]*)', 2) AS path
+    FROM pages)
+SELECT page_id, host, path,
+       (SELECT arg_max(h || p, length(h || p)) FROM rules
+        WHERE (host = h OR ends_with(host, '.' || h)) AND starts_with(path, p)) AS rule,
+       coalesce((SELECT arg_max(verdict, length(h || p)) FROM rules
+                 WHERE (host = h OR ends_with(host, '.' || h)) AND starts_with(path, p)), 'allow') AS verdict
+FROM parts
+"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be crawled, and by which rule."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url"])
+    return judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each document's fingerprint is to that of an edited copy and to the next document's."""
+    return compare_with_edits(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                 limit: int = 4_096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than a context holds."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                       token_count(F.col("text"), model).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)
