@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEAST, USUAL, MOST = 16, 64, 1024
-STRICT, LOOSE = 2**32 // 256, 2**32 // 32
+LEAST, USUAL, MOST = 8, 32, 1024
+STRICT, LOOSE = 2**32 // 128, 2**32 // 16
 GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
 FIRST_ID = -(2**63)
 
