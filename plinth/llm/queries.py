@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plinth.llm.exact_dedup import label_exact_duplicates
 from plinth.llm.fingerprints import compare_with_edits
 from plinth.llm.mixing import plan_mix
+from plinth.llm.packing import pack_documents
 from plinth.llm.token_counts import token_count
 from plinth.llm.url_filter import judge_urls
 from plinth.sources.tables import read_table
@@ -78,3 +79,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                        token_count(F.col("text"), model).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 2,048 tokens."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer)
