@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plinth.llm.exact_dedup import label_exact_duplicates
 from plinth.llm.fingerprints import compare_with_edits
 from plinth.llm.mixing import plan_mix
+from plinth.llm.near_dedup import label_near_duplicates
 from plinth.llm.packing import pack_documents
 from plinth.llm.token_counts import token_count
 from plinth.llm.url_filter import judge_urls
@@ -85,3 +86,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every piece of every document with its place in a training sequence of 2,048 tokens."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that share 85% of their three-word shingles."""
+    return label_near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]), width=3, percent=85)
