@@ -12,6 +12,7 @@ from plinth.llm.fingerprints import compare_with_edits
 from plinth.llm.mixing import plan_mix
 from plinth.llm.near_dedup import label_near_duplicates
 from plinth.llm.packing import pack_documents
+from plinth.llm.repeats import remove_repeats
 from plinth.llm.token_counts import token_count
 from plinth.llm.url_filter import judge_urls
 from plinth.sources.tables import read_table
@@ -91,3 +92,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that share 85% of their three-word shingles."""
     return label_near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]), width=3, percent=85)
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages of 20 words or more, and what is left."""
+    found = remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
