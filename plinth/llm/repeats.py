@@ -39,8 +39,8 @@ COPY = 1 << 40
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of several texts with a 0 after each, and where each text starts."""
-    parts, starts, at = [], [], 0
+    """Word hashes of several texts with a 0 before, between and after them, and where each text starts."""
+    parts, starts, at = [np.zeros(1, np.uint64)], [], 1
     for text in texts:
         words = word_hashes(text)
         parts += [words, np.zeros(1, np.uint64)]
