@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.exact_dedup import label_exact_duplicates
@@ -12,6 +12,7 @@ from plinth.llm.fingerprints import compare_with_edits
 from plinth.llm.mixing import plan_mix
 from plinth.llm.near_dedup import label_near_duplicates
 from plinth.llm.packing import pack_documents
+from plinth.llm.personal_data import KINDS, find_personal_data
 from plinth.llm.repeats import remove_repeats
 from plinth.llm.token_counts import token_count
 from plinth.llm.url_filter import judge_urls
@@ -98,3 +99,22 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier passages of 20 words or more, and what is left."""
     found = remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _written(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    kinds = F.array(*map(F.lit, [*KINDS, "id"]))
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", F.element_at(kinds, span["kind"] + 1), span["start"], span["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in each document: matches of fixed patterns, and identifiers in their contexts."""
+    found = find_personal_data(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("known", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [number(kind) for kind in range(len(KINDS))]
+    return found.select("doc_id", *counts, F.sha2(_written(F.col("known")), 256).alias("base_sha256"),
+                        _written(F.sort_array(F.concat("known", "added"))).alias("spans"))
