@@ -13,6 +13,7 @@ from plinth.llm.mixing import plan_mix
 from plinth.llm.near_dedup import label_near_duplicates
 from plinth.llm.packing import pack_documents
 from plinth.llm.personal_data import KINDS, find_personal_data
+from plinth.llm.quality import fit_quality, score_quality
 from plinth.llm.repeats import remove_repeats
 from plinth.llm.token_counts import token_count
 from plinth.llm.url_filter import judge_urls
@@ -118,3 +119,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [number(kind) for kind in range(len(KINDS))]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("known")), 256).alias("base_sha256"),
                         _written(F.sort_array(F.concat("known", "added"))).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by text, by metadata and by both, and whether it is accepted."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
+    model = fit_quality(docs, read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+    return score_quality(docs, model).select("row.doc_id", "text_score", "metadata_score", "score", "accepted")
