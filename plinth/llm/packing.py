@@ -5,7 +5,7 @@ dealt to groups of a bounded size, and each group is packed by bin completion: t
 piece left, list the ways to fill the rest of its sequence that no other way dominates, follow the one
 that wastes least first, and step back while the waste so far still leaves room for a better packing
 than the best one known. The first packing known is best-fit decreasing. The search ends when it
-reaches the lower bound (all tokens over the length, rounded up) or its step limit.
+reaches a lower bound of the number of sequences or its step limit.
 
 Defined cases: a null text counts as empty and gives one piece with only the end token; repeated rows are
 packed each on its own; an empty table gives an empty result.
@@ -101,6 +101,18 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
+def fewest_possible(lengths: list[int], size: int) -> int:
+    """A lower bound: pieces over half a sequence never meet, and only short ones fit beside them."""
+    counts = np.bincount(lengths, minlength=size + 1)
+    number, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(size + 1))
+    half, short = size // 2, np.arange(size // 2 + 1)
+    alone = number[size] - number[size - short]
+    middle = number[size - short] - number[half]
+    room = middle * size - (tokens[size - short] - tokens[half])
+    rest = tokens[half] - np.where(short > 0, tokens[short - 1], 0) - room
+    return int((alone + middle + np.maximum(0, -(-rest // size))).max())
+
+
 class _Pieces:
     """Lengths still to be packed, with their counts."""
 
@@ -157,7 +169,7 @@ def complete_bins(lengths: list[int], size: int, most_steps: int | None = None)
     """Lengths by sequence: branch and bound over the ways to complete the sequence of the longest piece."""
     best = best_fit(lengths, size)
     total = sum(lengths)
-    fewest = -(-total // size)
+    fewest = fewest_possible(lengths, size) if lengths else 0
     pieces, bins, open_ways, waste = _Pieces(lengths), [], [], 0
     steps = most_steps or 3 * len(lengths)
     forward = True

@@ -87,7 +87,10 @@ class QualityModel:
 def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], rounds: int = 3,
              sure: float = 0.98) -> QualityModel:
     """``views``: rows of the labelled documents in either view; ``pools``: of the unlabelled ones."""
-    held = np.arange(len(labels)) % 4 == 0
+    held = np.zeros(len(labels), bool)
+    for label in (0, 1):
+        of_label = np.random.default_rng(0).permutation(np.flatnonzero(labels == label))
+        held[of_label[:len(of_label) // 4]] = True
     models = [fit_logistic(view[~held], labels[~held]) for view in views]
     for _ in range(rounds):
         guesses = [1 / (1 + np.exp(-margin(pool, model))) for pool, model in zip(pools, models)]
