@@ -34,7 +34,9 @@ from plinth.llm.tables import broadcast_if_small
 from plinth.session import require_checkpoint_dir
 
 COORDINATES = 64
-FACTORS = np.random.default_rng(64).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SKETCH_BYTES = 512
+FACTORS = np.random.default_rng(64).integers(
+    0, 2**63, COORDINATES + SKETCH_BYTES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LAST_ID = 2**63 - 1
 BLOCK_ROWS = 2_000
 GROUP_ROWS = 20_000
@@ -45,22 +47,31 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(sequence_hashes(word_hashes(text.encode().lower()), width))
 
 
+def _least(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Per factor the smallest of the shingles' values in an order of its own."""
+    least = np.full(len(factors), 2**64 - 1, np.uint64)
+    for at in range(0, len(shingles), 1_024):
+        np.minimum(least, np.multiply.outer(factors, shingles[at:at + 1_024]).min(axis=1), out=least)
+    return mixed(least)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Per coordinate the smallest of the shingles' values under another order."""
-    least = np.full(COORDINATES, 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 4_096):
-        np.minimum(least, np.multiply.outer(FACTORS, shingles[at:at + 4_096]).min(axis=1), out=least)
-    return (mixed(least) >> np.uint64(33)).astype(np.int32)
+    return (_least(shingles, FACTORS[:COORDINATES]) >> np.uint64(33)).astype(np.int32)
+
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """More coordinates, with one byte each, to estimate the similarity of two sets closely."""
+    return (_least(shingles, FACTORS[COORDINATES:]) >> np.uint64(56)).astype(np.uint8).tobytes()
 
-def needed_matches(percent: int, missed: float = 1e-5) -> int:
-    """Coordinates that at least all but ``missed`` of the pairs at this similarity have in common."""
+
+def needed_matches(percent: int, coordinates: int = COORDINATES, missed: float = 1e-5) -> int:
+    """Coordinates that all but ``missed`` of the pairs at this similarity have in common."""
     p, total = percent / 100, 0.0
-    for matches in range(COORDINATES + 1):
-        total += comb(COORDINATES, matches) * p**matches * (1 - p)**(COORDINATES - matches)
+    for matches in range(coordinates + 1):
+        total += comb(coordinates, matches) * p**matches * (1 - p)**(coordinates - matches)
         if total > missed:
             return max(1, matches)
-    return COORDINATES
+    return coordinates
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -90,17 +101,19 @@ def _prefixes(classes: DataFrame, matches: int) -> DataFrame:
 
 
 def _candidate_sets(docs: DataFrame, classes: DataFrame, width: int, text_col: str) -> DataFrame:
-    """The full shingle sets of the given classes, from their texts."""
+    """The full shingle sets of the given classes, from their texts, and their sketches."""
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, width) for text in batch["text"]]
             same = [_digest(s) == bytes(digest) for s, digest in zip(sets, batch["digest"])]
-            yield pd.DataFrame({"class": batch["class"], "shingles": [s.tobytes() for s in sets]})[same]
+            yield pd.DataFrame({"class": batch["class"], "shingles": [s.tobytes() for s in sets],
+                                "sketch": list(map(sketch, sets))})[same]
 
     texts = docs.select(F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
     wanted = classes.select("class", "text_key", "digest")
     return (texts.join(broadcast_if_small(wanted), "text_key").select("class", "digest", "text")
-            .mapInPandas(collect, "class long, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles")))
+            .mapInPandas(collect, "class long, shingles binary, sketch binary")
+            .groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -128,8 +141,9 @@ def _first_links(lists: DataFrame, classes: DataFrame, percent: int) -> DataFram
             .select(F.col("head.class").alias("a"), F.col("class").alias("b")).distinct())
 
 
-def _links_across(lists: DataFrame, classes: DataFrame, components: DataFrame, matches: int, percent: int) -> DataFrame:
-    """Pairs of one list in different components, with enough collisions; each pair once.
+def _links_across(lists: DataFrame, classes: DataFrame, sketches: DataFrame, components: DataFrame,
+                  percent: int) -> DataFrame:
+    """Pairs of one list in different components, with enough collisions in signature and sketch; each pair once.
 
     Members of a list's largest component are not compared with each other; the others are compared with
     all. Lists over BLOCK_ROWS are cut into blocks, and each pair of blocks is a group of its own.
@@ -141,21 +155,23 @@ def _links_across(lists: DataFrame, classes: DataFrame, components: DataFrame, m
                                              F.count(F.lit(1)).alias("parts")).where("parts > 1"))
     prefix = "aggregate(collect_list(post), 0L, (bits, post) -> bits | shiftleft(1L, cast(shiftright(post, 32) as int)))"
     described = (lists.groupBy("class").agg(F.expr(prefix).alias("prefix"))
-                 .join(classes.select("class", "size", "signature"), "class"))
+                 .join(classes.select("class", "size", "signature"), "class").join(sketches, "class"))
     rows = (members.join(mixed_lists, "post").join(described, "class")
             .withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS).cast("int"))
             .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    columns = ["post", "class", "component", "size", "prefix", "signature"]
+    columns = ["post", "class", "component", "size", "prefix", "signature", "sketch"]
     minor = F.col("component") != F.col("main")
     left = rows.where(minor).select(*columns, F.col("block").alias("i"), F.col("other").alias("j"), F.lit(True).alias("left"), minor.alias("minor"))
     right = rows.select(*columns, F.col("other").alias("i"), F.col("block").alias("j"), F.lit(False).alias("left"), minor.alias("minor"))
     groups = lists.count() // GROUP_ROWS + 1
     return (left.unionByName(right).withColumn("group", F.pmod(F.xxhash64("post"), F.lit(groups)))
-            .groupBy("group", "i", "j").applyInPandas(_compare_lists(matches, percent), "a long, b long"))
+            .groupBy("group", "i", "j").applyInPandas(_compare_lists(percent), "a long, b long"))
+
 
+def _compare_lists(percent: int):
+    matches, sketch_matches = needed_matches(percent), needed_matches(percent, SKETCH_BYTES)
 
-def _compare_lists(matches: int, percent: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = [np.empty((0, 2), np.int64)]
         for post, members in rows.groupby("post"):
@@ -163,7 +179,8 @@ def _compare_lists(matches: int, percent: int):
             if not len(left) or not len(right):
                 continue
             right_signatures = np.stack(right["signature"].to_list())
-            step = max(1, 2**24 // right_signatures.size)
+            right_sketches = np.frombuffer(b"".join(right["sketch"]), np.uint8).reshape(-1, SKETCH_BYTES)
+            step = max(1, 2**22 // right_signatures.size)
             for at in range(0, len(left), step):
                 part = left.iloc[at:at + step]
                 equal = np.stack(part["signature"].to_list())[:, None, :] == right_signatures[None]
@@ -179,7 +196,10 @@ def _compare_lists(matches: int, percent: int):
                 in_both = (prefix_a[i, 0] & prefix_b[0, j])[:, None] >> np.arange(COORDINATES) & 1
                 # A pair counts in the first list that both have in their prefixes, and in no other.
                 first = (equal[i, j] & (in_both == 1)).argmax(axis=1) == post >> 32
-                found.append(np.stack([a[i, 0], b[0, j]], axis=1)[first])
+                i, j = i[first], j[first]
+                sketches = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, SKETCH_BYTES)
+                alike = (sketches[i] == right_sketches[j]).sum(axis=1) >= sketch_matches
+                found.append(np.stack([a[i, 0], b[0, j]], axis=1)[alike])
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return compare
@@ -222,7 +242,7 @@ def _labelled(docs: DataFrame, width: int, percent: int, id_col: str, text_col:
     lists = prefixes.select("class", F.explode("posts").alias("post"))
     sets = _candidate_sets(docs, classes.join(prefixes.select("class"), "class"), width, text_col).checkpoint()
     links = _confirmed(_first_links(lists, classes, percent), sets, percent).checkpoint()
-    across = _links_across(lists, classes, connected_components(links), matches, percent)
+    across = _links_across(lists, classes, sets.select("class", "sketch"), connected_components(links), percent)
     links = links.unionByName(_confirmed(across, sets, percent))
     linked = of_digest.join(connected_components(links), F.col("class") == F.col("node"), "left").select(
         "digest", "first", F.coalesce("component", "class").alias("component"))
