@@ -36,6 +36,8 @@ BLOCK_BYTES = 1 << 21
 LAST_ID = 2**63 - 1
 # Places are numbered from 0 in each document; of rows with the same id, copy n starts at n * COPY.
 COPY = 1 << 40
+# Rows of symbols: a place as it is, KNOWN - place once the symbol is known to repeat, or no place.
+NOWHERE, KNOWN = -1, -2
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,13 +117,13 @@ def _name_symbols(width: int):
             number = np.arange(len(names)) - np.searchsorted(low, starts[:-1])[of]
             _, first, same, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
             known = count[same] > 1
+            place = rows["copy"].to_numpy()[of] * COPY + number
             # The known ones are dealt out evenly; one row without a place tells the other blocks.
             tell = first[count > 1]
             yield pd.DataFrame({
                 "name": np.concatenate([np.where(known, mixed(low.astype(np.uint64)), names), names[tell]]).view(np.int64),
-                "known": np.concatenate([known, np.zeros(len(tell), bool)]),
                 "id": np.concatenate([rows["id"].to_numpy()[of], np.zeros(len(tell), np.int64)]),
-                "at": np.concatenate([rows["copy"].to_numpy()[of] * COPY + number, np.full(len(tell), -1)])})
+                "at": np.concatenate([np.where(known, KNOWN - place, place), np.full(len(tell), NOWHERE)])})
     return name
 
 
@@ -130,14 +132,20 @@ def _repeated_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     held = pd.DataFrame()
     for batch in batches:
         rows = pd.concat([held, batch], ignore_index=True)
-        name = rows["name"].to_numpy()
+        name, at = rows["name"].to_numpy(), rows["at"].to_numpy()
         same = name[1:] == name[:-1]
-        rows["known"] |= np.append(same, False) | np.concatenate([[False], same])
+        repeats = np.append(same, False) | np.concatenate([[False], same])
+        rows["at"] = np.where(repeats & (at >= 0), KNOWN - at, at)
         # The last row waits for the next batch, where its name may go on.
         held = rows.iloc[-1:]
-        yield rows.iloc[:-1].query("known and at >= 0")[["id", "at"]]
+        yield _known_places(rows.iloc[:-1])
     if len(held):
-        yield held.query("known and at >= 0")[["id", "at"]]
+        yield _known_places(held)
+
+
+def _known_places(rows: pd.DataFrame) -> pd.DataFrame:
+    known = rows[rows["at"] <= KNOWN]
+    return pd.DataFrame({"id": known["id"], "at": KNOWN - known["at"]})
 
 
 def _hash_windows(width: int):
@@ -229,7 +237,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", tex
     texts = hashed.withColumn("copy", copy).join(later, "id", "left").select(
         "id", "text", "copy", F.coalesce(F.array_contains("later", F.col("copy")), F.lit(False)).alias("whole"))
     searched = texts.where(~F.col("whole")).drop("whole")
-    names = (searched.mapInPandas(_name_symbols(width), "name long, known boolean, id long, at long")
+    names = (searched.mapInPandas(_name_symbols(width), "name long, id long, at long")
              .repartition("name").sortWithinPartitions("name").mapInPandas(_repeated_symbols, "id long, at long"))
     numbers = names.groupBy("id").agg(F.collect_list("at").alias("numbers"))
     windows = (searched.join(numbers, "id", "left")
