@@ -81,7 +81,7 @@ def write_quarantine(df: DataFrame, path: str, reason_col: str = "reason") -> Da
 
 # Charsets tried, in order, when a text file's encoding is not known.
 DEFAULT_ENCODINGS = ["UTF-8", "x-windows-949"]
-SAMPLE_BYTES = 65536
+UNREADABLE = "\ufffd"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -96,41 +96,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _sample(spark: SparkSession, path: str, limit: int = SAMPLE_BYTES) -> bytes:
-    """The first ``limit`` bytes of a file (or of the first part file of a folder)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
     p, fs = _hadoop_path(spark, path)
-    if fs.getFileStatus(p).isDirectory():
-        files = [s.getPath() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
-        if not files:
-            return b""
-        p = sorted(files, key=lambda x: x.getName())[0]
-    stream = fs.open(p)
-    try:
-        # a byte[] returned by a JVM call arrives as Python bytes
-        return bytes(stream.readNBytes(limit))
-    finally:
-        stream.close()
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def _decodes(df: DataFrame) -> bool:
+    """Whether no header and no value holds the mark that stands for undecodable bytes."""
+    if any(UNREADABLE in name for name in df.columns):
+        return False
+    marked = F.concat_ws("", *[F.col(f"`{name}`").cast("string") for name in df.columns]).contains(UNREADABLE)
+    return df.where(marked).isEmpty()
 
 
 def read_first_available(spark: SparkSession, paths: list[str], encodings: list[str] | None = None,
                          schema: str | None = None) -> DataFrame:
     """Read the first existing path: Parquet by its extension, otherwise headered CSV in the first
-    charset that decodes a bounded byte sample; Parquet is the last resort for undecodable text.
+    charset that decodes all of it; Parquet is the last resort for undecodable text.
 
-    Only the sample (at most 64 KiB) is read on the driver; the file itself is read by Spark.
+    Spark checks the whole file for each charset, so text that only appears late counts as well.
     """
     for path in paths:
         if not path_exists(spark, path):
             continue
         if path.rstrip("/").endswith(".parquet"):
             return spark.read.parquet(path)
-        sample = _sample(spark, path)
-        for enc in encodings or DEFAULT_ENCODINGS:
-            try:
-                sample.decode("cp949" if enc.lower() in ("x-windows-949", "cp949", "euc-kr") else enc)
-            except UnicodeDecodeError:
-                continue
-            return read_csv(spark, path, schema, enc)
+        for encoding in encodings or DEFAULT_ENCODINGS:
+            df = read_csv(spark, path, schema, encoding)
+            if _decodes(df):
+                return df
         return spark.read.parquet(path)
     raise FileNotFoundError(f"none of the paths exists: {paths}")
 

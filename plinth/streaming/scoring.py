@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.session import output_dir
+from plinth.sources.files import path_exists
 from plinth.sources.tables import table_path
 from plinth.streaming.files import file_stream, run_available
 
@@ -25,27 +26,32 @@ def score_batch(batch: DataFrame, design, model) -> DataFrame:
 
 
 def fit_or_load_click_state(spark: SparkSession, data_dir: str, state_dir: str, max_iter: int = 20, seed: int = 42):
-    """Fit the click design and model on labelled rows once; later runs reuse the stored copy."""
+    """Fit the cleaning state, category codes and model on labelled rows once; later runs load all three.
+
+    The marker file that ends a complete save tells whether there is a state to load.
+    """
     from pyspark.ml import PipelineModel
 
     from plinth.operators.models import fit_gbt_classifier
     from plinth.plans.clicks import ClickDesign, MODEL_INPUTS, impressions, labelled, positive_weight
+    if path_exists(spark, f"{state_dir}/complete"):
+        return ClickDesign.load(spark, f"{state_dir}/design"), PipelineModel.load(f"{state_dir}/model")
     lab = labelled(impressions(spark, data_dir, ["ID", "clicked", *MODEL_INPUTS]))
     design = ClickDesign(lab)
-    try:
-        model = PipelineModel.load(f"{state_dir}/model")
-    except Exception:
-        w = positive_weight(lab)
-        x = design.transform(lab).withColumns({
-            "label": F.col("clicked").cast("double"),
-            "weight": F.when(F.col("clicked") == 1, F.lit(w)).otherwise(F.lit(1.0))})
-        model = fit_gbt_classifier(x, design.features, "label", "weight", max_iter=max_iter, seed=seed)
-        model.write().overwrite().save(f"{state_dir}/model")
+    design.save(f"{state_dir}/design")
+    design = ClickDesign.load(spark, f"{state_dir}/design")
+    w = positive_weight(lab)
+    x = design.transform(lab).withColumns({
+        "label": F.col("clicked").cast("double"),
+        "weight": F.when(F.col("clicked") == 1, F.lit(w)).otherwise(F.lit(1.0))})
+    model = fit_gbt_classifier(x, design.features, "label", "weight", max_iter=max_iter, seed=seed)
+    model.write().overwrite().save(f"{state_dir}/model")
+    spark.range(1).write.mode("overwrite").parquet(f"{state_dir}/complete")
     return design, model
 
 
 def impression_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              bytes_per_batch: int = 8 << 30) -> DataFrame:
     """Score impression files as they arrive and return the sink's rows (ID, prob, flagged).
 
     Rerunning with the same ``out_dir`` resumes from the checkpoint: files already consumed
@@ -58,6 +64,6 @@ def impression_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str |
     def write(batch: DataFrame, batch_id: int) -> None:
         score_batch(batch, design, model).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    stream = file_stream(spark, table_path(data_dir, "impressions"), max_files_per_trigger)
+    stream = file_stream(spark, table_path(data_dir, "impressions"), bytes_per_batch)
     run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint"))
     return spark.read.parquet(sink).select("ID", "prob", "flagged")

@@ -60,6 +60,13 @@ def test_first_available_and_json_records(spark, tmp_path):
     legacy.write_bytes("이름,값\n가나,1\n다라,2\n".encode("cp949"))
     df = files.read_first_available(spark, [str(tmp_path / "missing.csv"), str(legacy)])
     assert df.columns == ["이름", "값"] and [r[0] for r in df.orderBy("값").collect()] == ["가나", "다라"]
+    # long made-up files: one whose first Korean text comes late, one in UTF-8 with Korean all over
+    late = tmp_path / "late.csv"
+    late.write_bytes(b"a,b\n" + b"x,1\n" * 30_000 + "가나,2\n".encode("cp949"))
+    assert files.read_first_available(spark, [str(late)]).where("b = 2").first()["a"] == "가나"
+    long = tmp_path / "long.csv"
+    long.write_bytes(("a,b\n" + "가나다,1\n" * 30_000).encode())
+    assert files.read_first_available(spark, [str(long)]).where("a = '가나다'").count() == 30_000
     utf = tmp_path / "utf.csv"
     utf.write_bytes("﻿a,b\n1,2\n".encode("utf-8"))
     assert files.read_first_available(spark, [str(utf)]).columns == ["a", "b"]
