@@ -52,19 +52,26 @@ def _top_k_per_vector(ref: DataFrame, id_col: str, features: list[str], k: int)
     return stage.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_r")
 
 
+def _cell_width(ref: DataFrame, features: list[str], rows: int, k: int) -> float:
+    """Cell size at which about ``k`` rows share a cell if they are spread evenly over the features' range."""
+    ends = ref.agg(*[(F.max(f) - F.min(f)).alias(f) for f in features]).first()
+    spread = max([r for r in ends if r] or [1.0])
+    return spread / max(1.0, rows / k) ** (1 / len(features))
+
+
 def knn_mean_fill(df: DataFrame, id_col: str, features: list[str], target: str, k: int = 5,
-                  base_cell: float = 1.0, max_levels: int = 64) -> DataFrame:
+                  base_cell: float | None = None) -> DataFrame:
     """Fill null ``target`` with the mean over the ``k`` nearest rows that have it (exact search).
 
-    Returns ``(id, target, imputed, n_neighbours)`` for every row. Rows with a null feature
-    cannot be placed and keep a null target; with fewer than ``k`` rows to learn from, all of
+    Returns ``(id, target, imputed, n_neighbours)`` for every row. Rows with a null or non-finite
+    feature cannot be placed and keep a null target; with fewer than ``k`` rows to learn from, all of
     them are used. Each grid level is one equi-join; the unsettled remainder is checkpointed
     between levels so lineage stays short.
     """
     d = len(features)
     has_feats = F.lit(True)
     for f in features:
-        has_feats = has_feats & F.col(f).isNotNull()
+        has_feats = has_feats & (F.abs(F.col(f).cast("double")) < float("inf"))
     base = df.select(id_col, *[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias(target))
     ref = _top_k_per_vector(base.where(F.col(target).isNotNull() & has_feats), id_col, features, k)
     ref = ref.select(F.col(id_col).alias("_rid"), *[F.col(f).alias(f"_r_{f}") for f in features],
@@ -74,10 +81,9 @@ def knn_mean_fill(df: DataFrame, id_col: str, features: list[str], target: str,
     pending = base.where(F.col(target).isNull() & has_feats).select(id_col, *features).checkpoint()
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in product((-1, 0, 1), repeat=d)])
     settled: list[DataFrame] = []
-    width = float(base_cell)
-    for _ in range(max_levels):
-        if need == 0 or pending.isEmpty():
-            break
+    width = base_cell or _cell_width(ref, [f"_r_{f}" for f in features], n_ref, k)
+    # The cells double until their neighbourhood holds the nearest rows of every pending one.
+    while need and not pending.isEmpty():
         cells = [F.floor(F.col(f"_r_{f}") / width).alias(f"_c{i}") for i, f in enumerate(features)]
         grid = ref.select("*", *cells)
         around = pending.withColumn("_off", F.explode(offsets)).select(

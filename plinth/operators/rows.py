@@ -35,6 +35,12 @@ def first_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> Dat
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def _by_range(df: DataFrame, order_by: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition by order. Without a count, Spark starts from its shuffle setting and joins
+    small neighbouring partitions, so the number follows the size of the data."""
+    return df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+
+
 def row_index(df: DataFrame, order_by: list[Column], name: str = "row_idx",
               partitions: int | None = None) -> DataFrame:
     """Consecutive 0-based position of each row in a global order, without a one-task window.
@@ -44,8 +50,7 @@ def row_index(df: DataFrame, order_by: list[Column], name: str = "row_idx",
     every partition its starting offset. Only the offsets table (one row per partition)
     is broadcast, so the work stays spread over all tasks at any scale.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ranged = _by_range(df, order_by, partitions).sortWithinPartitions(*order_by)
     tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
@@ -66,8 +71,7 @@ def running_sums(df: DataFrame, order_by: list[Column], cols: list[str], prefix:
     locally and adds the totals of all earlier partitions, taken from a table with one row
     per partition.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = materialize(df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(_by_range(df, order_by, partitions).withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"_l_{c}": F.sum(c).over(local_w) for c in cols})
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,41 +23,60 @@ def to_long(df: DataFrame, cols: list[str], by: list[str] | tuple = (), keep: li
             .select(*by, *keep, "_kv.column_name", "_kv.value"))
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], by: list[str] | tuple = ()) -> DataFrame:
+ACCURACY = 10_000
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """Exact, linearly interpolated quantiles of each column (nulls and NaN skipped).
 
-    Sort-based and fully distributed: values are unpivoted, globally ranked with a
-    range-partitioned sort (a row hash breaks ties, so one hot value never lands in a
-    single task), and only the ranks the quantiles need are looked up. No value set is
-    gathered into one task or the driver. Returns one row per (by..., column_name) with a
-    ``pNN`` column per probability.
+    An approximate pass brackets every quantile closely. The next passes count the values below
+    each bracket and, per distinct value, those inside it, so only a few of the values are ever
+    sorted and repeated ones weigh nothing. Returns one row per column with a ``pNN`` column per
+    probability. Two numbers per column and probability reach the driver.
     """
-    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    tie = F.xxhash64(*[F.col(c) for c in hashable])
-    long = (to_long(df.withColumn("_tie", tie), cols, by, keep=["_tie"])
-            .where(F.col("value").isNotNull() & ~F.isnan("value")))
-    grp = [*by, "column_name"]
-    idx = row_index(long, [F.col(c) for c in grp] + [F.col("value"), F.col("_tie")], name="_r")
-    bounds = idx.groupBy(*grp).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(_prob_name(p)).alias("_q"), F.lit(float(p)).alias("_p")) for p in probs])
-    need = (bounds.select(*grp, "_start", "_n", F.explode(wanted).alias("_w"))
-            .select(*grp, "_start", "_w._q", (F.col("_w._p") * (F.col("_n") - 1)).alias("_pos")))
-    need = need.select(*grp, "_q", "_pos",
-                       (F.col("_start") + F.floor("_pos")).alias("_lo"),
-                       (F.col("_start") + F.ceil("_pos")).alias("_hi"))
-    ranks = need.select(F.col("_lo").alias("_r")).union(need.select(F.col("_hi").alias("_r"))).distinct()
-    vals = idx.join(ranks, "_r", "left_semi").select("_r", "value")
-    lo = vals.select(F.col("_r").alias("_lo"), F.col("value").alias("_vlo"))
-    hi = vals.select(F.col("_r").alias("_hi"), F.col("value").alias("_vhi"))
-    res = (need.join(lo, "_lo").join(hi, "_hi")
-           .select(*grp, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo"))
-                                * (F.col("_pos") - F.floor("_pos"))).alias("_v")))
-    out = res.groupBy(*grp).pivot("_q", [_prob_name(p) for p in probs]).agg(F.first("_v"))
-    # columns with no non-null values still get a row, with null quantiles
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    if by:
-        return out
-    return names.join(out, "column_name", "left")
+    numbers = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
+    wanted = [(c, p) for c in cols for p in probs]
+    found: dict[tuple[str, float], float | None] = {}
+    slack = 2 / ACCURACY
+    while len(found) < len(wanted):
+        found |= _bracketed(numbers, [w for w in wanted if w not in found], slack)
+        slack *= 10
+    rows = [(c, *[found[c, p] for p in probs]) for c in cols]
+    schema = ", ".join(["column_name string", *[f"{_prob_name(p)} double" for p in probs]])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _bracketed(numbers: DataFrame, wanted: list[tuple[str, float]], slack: float) -> dict[tuple[str, float], float | None]:
+    """The wanted quantiles that lie within ``slack`` (a share of the rows) of their approximation."""
+    cols = sorted({c for c, _ in wanted})
+    levels = sorted({min(1.0, max(0.0, p + side * slack)) for _, p in wanted for side in (-1, 1)})
+    near = numbers.agg(*[F.count(c).alias(f"n_{c}") for c in cols],
+                       *[F.percentile_approx(c, levels, ACCURACY).alias(f"q_{c}") for c in cols]).first()
+    found = {(c, p): None for c, p in wanted if near[f"n_{c}"] == 0}
+    open_ = [(c, p) for c, p in wanted if near[f"n_{c}"]]
+    if not open_:
+        return found
+    ends = []
+    for c, p in open_:
+        at = dict(zip(levels, near[f"q_{c}"]))
+        ends.append((at[p - slack] if p - slack > 0 else float("-inf"), at[p + slack] if p + slack < 1 else float("inf")))
+    below = numbers.agg(*[F.count_if(F.col(c) < low).alias(str(k)) for k, ((c, _), (low, _)) in enumerate(zip(open_, ends))]).first()
+    inside = [F.when(F.col(c).between(low, high), F.struct(F.lit(k).alias("k"), F.col(c).alias("value")))
+              for k, ((c, _), (low, high)) in enumerate(zip(open_, ends))]
+    counts = (numbers.where(F.coalesce(*inside).isNotNull()).select(F.explode(F.array_compact(F.array(*inside))).alias("one"))
+              .groupBy("one.k", "one.value").count())
+    positions = [p * (near[f"n_{c}"] - 1) for c, p in open_]
+    ranks = F.array(*[F.array(F.lit(math.floor(at) - below[k]), F.lit(math.ceil(at) - below[k])) for k, at in enumerate(positions)])
+    upto = F.sum("count").over(Window.partitionBy("k").orderBy("value"))
+    hits = (counts.withColumn("upto", upto).withColumn("rank", F.explode(F.element_at(ranks, F.col("k") + 1)))
+            .where((F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("count")))
+            .select("k", "rank", "value").distinct().collect())
+    value = {(r["k"], r["rank"]): r["value"] for r in hits}
+    for k, (key, at) in enumerate(zip(open_, positions)):
+        low, high = (value.get((k, rank - below[k])) for rank in (math.floor(at), math.ceil(at)))
+        if low is not None and high is not None:
+            found[key] = low + (high - low) * (at - math.floor(at)) if high != low else low
+    return found
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 10000) -> DataFrame:

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.operators.cleaning import (OTHER, Rule, apply_cleaning, apply_rare_to_other, cast_by_type,
-                                       fit_cleaning, fit_log_rules, frequent_levels, log_rule_expr,
-                                       quantile_bounds, winsorize)
+from plinth.operators.cleaning import (OTHER, CleaningState, Rule, apply_cleaning, apply_rare_to_other,
+                                       apply_typed_rules, cast_by_type, fit_cleaning, fit_log_rules,
+                                       frequent_levels, log_rule_expr, quantile_bounds, rules_from_profile,
+                                       winsorize)
+from plinth.operators.encoding import fit_vocabulary
 from plinth.operators.metrics import click_metrics
 from plinth.operators.rows import row_index
 from plinth.operators.splits import hash_split
-from plinth.operators.stats import missing_report
+from plinth.operators.stats import approx_quantiles, missing_report, moments
 from plinth.session import output_dir
 from plinth.sources.files import file_row_counts, write_bounded_parquet, write_csv
 from plinth.sources.tables import read_table, table_path
@@ -181,15 +183,61 @@ DEFAULT_CLICK_RULES = [
 ]
 
 
+# The click rules and every other action: a dropped constant, renamed and recoded levels, narrower types, a
+# signed and a shifted log, and clipping to given and to stored bounds.
+ALL_ACTION_RULES = [
+    Rule("feat_10", "drop"),
+    Rule("hour", "replace_value", params={"from": "7", "to": "07"}),
+    Rule("hour", "fillna_mode"),
+    Rule("gender", "map_json", params={"1": "M", "2": "F"}),
+    Rule("day_of_week", "astype_category"),
+    Rule("feat_12", "winsorize_stats"),
+    Rule("feat_5", "clip", "-1000", 1000.0),
+    *[rule for rule in DEFAULT_CLICK_RULES if rule.column not in ("feat_10", "feat_12")],
+    Rule("feat_6", "slog1p"),
+    Rule("feat_7", "log1p_shift"),
+    Rule("feat_9", "astype_int16_safe"),
+    Rule("feat_11", "astype_float32"),
+]
+
+
+def _train_rows(df: DataFrame) -> DataFrame:
+    """Labelled rows on the train side of the hashed split."""
+    return hash_split(labelled(df), "ID").where(F.col("split") == "train").drop("bucket", "split")
+
+
 def impressions_cleaning_rules(spark: SparkSession, data_dir: str, rules: list[Rule] | None = None) -> DataFrame:
-    """Apply an ordered per-column rule table, with statistics fitted on training rows, to every row.
+    """Apply an ordered per-column rule table, with statistics fitted on training rows, to every row."""
+    df = impressions(spark, data_dir)
+    train = _train_rows(df)
+    stored = {r["column_name"]: {"p01": r["p01"], "p99": r["p99"]}
+              for r in approx_quantiles(train, ["feat_12"], [0.01, 0.99]).collect()}
+    return apply_cleaning(df, fit_cleaning(train, rules or ALL_ACTION_RULES, stored))
+
 
-    Training rows are the labelled rows on the train side of the hashed split.
+def impressions_profile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the numeric impression features by rules that follow from their own profile.
+
+    A constant column goes. The others are clipped to the training 1st and 99th percentiles and filled with
+    the median, or with the mean where values have both signs.
     """
-    df = impressions(spark, data_dir)
-    train = hash_split(labelled(df), "ID").where(F.col("split") == "train").drop("bucket", "split")
-    state = fit_cleaning(train, rules or DEFAULT_CLICK_RULES)
-    return apply_cleaning(df, state)
+    df = impressions(spark, data_dir, ["ID", "clicked", *FEATS])
+    train = _train_rows(df)
+    ends = approx_quantiles(train, FEATS, [0.01, 0.99])
+    profile = [{"column": r["column_name"], "drop_recommended": r["min"] == r["max"], "clip_lower": r["p01"],
+                "clip_upper": r["p99"], "impute_strategy": "mean" if r["min"] < 0 < r["max"] else "median"}
+               for r in moments(train, FEATS).where("n > 0").join(ends, "column_name").collect()]
+    return apply_cleaning(df, fit_cleaning(train, rules_from_profile(profile)))
+
+
+def impressions_typed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions as numbers only: filled and clipped features, flags as 0 or 1, and codes of training levels."""
+    df = impressions(spark, data_dir, ["ID", *FEATS, "is_new_user", *CATEGORIES])
+    train = _train_rows(impressions(spark, data_dir, ["ID", "clicked", *CATEGORIES]))
+    rules = [*[{"column": c, "src_type": "numeric", "target_dtype": "float32", "clip_low": "-1000000", "clip_high": "1000000"}
+               for c in FEATS],
+             {"column": "is_new_user", "src_type": "bool"}, *[{"column": c, "src_type": "string"} for c in CATEGORIES]]
+    return apply_typed_rules(df, rules, {c: fit_vocabulary(train, c) for c in CATEGORIES})
 
 
 # --------------------------------------------------------------------------- splits and tokens
@@ -311,17 +359,17 @@ def impressions_rechunk(spark: SparkSession, data_dir: str, out_dir: str | None
 # --------------------------------------------------------------------------- model jobs
 
 MODEL_INPUTS = [*FEATS, "is_new_user", "gender", "age_group", "inventory_id", "day_of_week", "hour"]
+DESIGN_FEATURES = [*FEATS, "is_new_user", *[f"{c}_code" for c in CATEGORIES], "hour_num"]
 
 
 class ClickDesign:
     """Fitted preparation of impressions for the click model: cleaning state plus category codes."""
 
     def __init__(self, fit: DataFrame, rules=None):
-        from plinth.operators.encoding import fit_vocabulary
         self.state = fit_cleaning(fit, rules or DEFAULT_CLICK_RULES)
         cleaned = apply_cleaning(fit, self.state)
         self.vocabs = {c: fit_vocabulary(cleaned, c) for c in CATEGORIES}
-        self.features = [*FEATS, "is_new_user", *[f"{c}_code" for c in CATEGORIES], "hour_num"]
+        self.features = DESIGN_FEATURES
 
     def transform(self, df: DataFrame) -> DataFrame:
         from plinth.operators.encoding import apply_vocabulary
@@ -335,10 +383,19 @@ class ClickDesign:
         })
 
     def save(self, path: str) -> None:
-        self.state.save(f"{path}/cleaning")
+        self.state.save(next(iter(self.vocabs.values())).sparkSession, f"{path}/cleaning")
         for c, v in self.vocabs.items():
             v.write.mode("overwrite").parquet(f"{path}/vocab/{c}")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClickDesign:
+        """A stored preparation; nothing is fitted again."""
+        design = cls.__new__(cls)
+        design.state = CleaningState.load(spark, f"{path}/cleaning")
+        design.vocabs = {c: spark.read.parquet(f"{path}/vocab/{c}") for c in CATEGORIES}
+        design.features = DESIGN_FEATURES
+        return design
+
 
 def positive_weight(train: DataFrame, label: str = "clicked") -> float:
     """``max(1, negatives / max(1, positives))`` from one aggregate."""
