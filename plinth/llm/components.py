@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     own and its neighbours', and then the label of that label, so long chains shrink fast.
     """
     require_checkpoint_dir(links.sparkSession)
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.explode(ways).alias("way")).select("way.*").distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).checkpoint()
     while True:
         near = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near")))
