@@ -31,22 +31,23 @@ def encode_tokens(fit: DataFrame, df: DataFrame, id_col: str, tokens: str, out:
     return _encode(df, id_col, tokens, vocab, out or f"{tokens}_idx", unknown)
 
 
-def word_tokens(text) -> F.Column:
-    """Lower-cased words of a text column, split on anything that is not a letter or digit."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+def word_tokens(text, breaks: str = r"[^\p{L}\p{N}]+") -> F.Column:
+    """Lower-cased words of a text column, split at ``breaks`` (anything that is not a letter or digit)."""
+    return F.filter(F.split(F.lower(text), breaks), lambda w: F.length(w) > 0)
 
 
-def encode_words(fit: DataFrame, df: DataFrame, id_col: str, text: str, out: str | None = None) -> DataFrame:
+def encode_words(fit: DataFrame, df: DataFrame, id_col: str, text: str, out: str | None = None,
+                 breaks: str = r"[^\p{L}\p{N}]+") -> DataFrame:
     """Word ids by falling frequency in ``fit`` (1 = most frequent, ties by word), left-padded with 0.
 
     Every row is padded to the longest encoded row of ``df``; words unseen in ``fit`` get 0.
     """
     out = out or f"{text}_ids"
-    words = fit.select(F.explode(word_tokens(F.col(text))).alias("token"))
+    words = fit.select(F.explode(word_tokens(F.col(text), breaks)).alias("token"))
     freq = words.groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
     vocab = row_index(freq, [F.desc("_n"), F.col("token")], name="_r").select(
         "token", (F.col("_r") + 1).alias("code"))
-    enc = _encode(df.withColumn("_words", word_tokens(F.col(text))), id_col, "_words", vocab, "_ids", 0).drop("_words")
+    enc = _encode(df.withColumn("_words", word_tokens(F.col(text), breaks)), id_col, "_words", vocab, "_ids", 0).drop("_words")
     longest = enc.agg(F.max(F.size("_ids")).alias("_L"))
     padded = enc.crossJoin(F.broadcast(longest)).withColumn(
         out, F.concat(F.array_repeat(F.lit(0).cast("bigint"), F.greatest(F.col("_L") - F.size("_ids"), F.lit(0))),

@@ -17,9 +17,9 @@ from plinth.operators.encoding import fit_vocabulary
 from plinth.operators.metrics import click_metrics
 from plinth.operators.rows import row_index
 from plinth.operators.splits import hash_split
-from plinth.operators.stats import approx_quantiles, missing_report, moments
+from plinth.operators.stats import approx_quantiles, exact_quantiles, missing_report, moments
 from plinth.session import output_dir
-from plinth.sources.files import file_row_counts, write_bounded_parquet, write_csv
+from plinth.sources.files import file_row_counts, path_exists, write_bounded_parquet, write_csv
 from plinth.sources.tables import read_table, table_path
 
 FEATS = [f"feat_{i}" for i in range(1, 13)]
@@ -215,29 +215,71 @@ def impressions_cleaning_rules(spark: SparkSession, data_dir: str, rules: list[R
     return apply_cleaning(df, fit_cleaning(train, rules or ALL_ACTION_RULES, stored))
 
 
-def impressions_profile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the numeric impression features by rules that follow from their own profile.
+# Advice per column: whether to drop it, its bounds, and how to fill its gaps.
+PROFILE_ADVICE = """
+feat_1|no||50|mean
+feat_2|0|1|100|Median
+feat_3||2||min
+feat_5||-10|10|const:2.5
+feat_6||-15||max
+feat_7||||none
+feat_9||0||zero
+feat_10|Yes|0|1|mean
+feat_11|false||200|other
+"""
+ADVICE_FIELDS = ["column", "drop_recommended", "clip_lower", "clip_upper", "impute_strategy"]
+
+
+def _finite_features(df: DataFrame, *keep: str) -> DataFrame:
+    """The numeric features as doubles, NaN as null."""
+    return df.select(*keep, *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in FEATS])
+
 
-    A constant column goes. The others are clipped to the training 1st and 99th percentiles and filled with
-    the median, or with the mean where values have both signs.
+def impressions_profile_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 advice: str = PROFILE_ADVICE) -> DataFrame:
+    """Turn advice from a column profile into ordered rules, store them, and clean every impression by them.
+
+    Gaps are filled after clipping with statistics of the labelled values as they were before it.
     """
-    df = impressions(spark, data_dir, ["ID", "clicked", *FEATS])
-    train = _train_rows(df)
-    ends = approx_quantiles(train, FEATS, [0.01, 0.99])
-    profile = [{"column": r["column_name"], "drop_recommended": r["min"] == r["max"], "clip_lower": r["p01"],
-                "clip_upper": r["p99"], "impute_strategy": "mean" if r["min"] < 0 < r["max"] else "median"}
-               for r in moments(train, FEATS).where("n > 0").join(ends, "column_name").collect()]
-    return apply_cleaning(df, fit_cleaning(train, rules_from_profile(profile)))
-
-
-def impressions_typed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions as numbers only: filled and clipped features, flags as 0 or 1, and codes of training levels."""
-    df = impressions(spark, data_dir, ["ID", *FEATS, "is_new_user", *CATEGORIES])
-    train = _train_rows(impressions(spark, data_dir, ["ID", "clicked", *CATEGORIES]))
-    rules = [*[{"column": c, "src_type": "numeric", "target_dtype": "float32", "clip_low": "-1000000", "clip_high": "1000000"}
-               for c in FEATS],
-             {"column": "is_new_user", "src_type": "bool"}, *[{"column": c, "src_type": "string"} for c in CATEGORIES]]
-    return apply_typed_rules(df, rules, {c: fit_vocabulary(train, c) for c in CATEGORIES})
+    df = _finite_features(impressions(spark, data_dir, ["ID", "clicked", *FEATS]), "ID", "clicked")
+    train = labelled(df)
+    medians = {r["column_name"]: r["p50"] for r in exact_quantiles(train, FEATS, [0.5]).collect()}
+    stats = {r["column_name"]: {"min": r["min"], "max": r["max"], "mean": r["mean"], "median": medians[r["column_name"]]}
+             for r in moments(train, FEATS).collect()}
+    profile = [dict(zip(ADVICE_FIELDS, line.split("|"))) for line in advice.split()]
+    rules = rules_from_profile([row | stats[row["column"]] for row in profile])
+    table = [(i, r.column, r.action, *[None if v is None else str(v) for v in (r.value, r.value2)]) for i, r in enumerate(rules)]
+    spark.createDataFrame(table, "step int, column string, action string, value string, value2 string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{out_dir or output_dir(spark, 'impressions_profile_cleaning')}/rules")
+    return apply_cleaning(df.drop("clicked"), fit_cleaning(train, rules, stats))
+
+
+STATE_FLAGS, STATE_LEVELS = ["is_new_user"], ["gender", "age_group", "inventory_id", "day_of_week", "hour"]
+
+
+def click_cleaning_state_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the unlabelled impressions by typed rules fitted on the labelled ones.
+
+    The bounds and vocabularies are stored and read back. With an ``out_dir`` that holds them already,
+    nothing is fitted, so labels that came since change nothing.
+    """
+    state = f"{out_dir or output_dir(spark, 'click_cleaning_state_job')}/state"
+    df = _finite_features(impressions(spark, data_dir), "ID", "clicked", *STATE_FLAGS, *STATE_LEVELS)
+    if not path_exists(spark, f"{state}/rules"):
+        train = labelled(df)
+        for level in STATE_LEVELS:
+            fit_vocabulary(train, level).write.mode("overwrite").parquet(f"{state}/{level}")
+        bounds = exact_quantiles(train, FEATS, [0.01, 0.99]).select(
+            F.col("column_name").alias("column"), F.lit("numeric").alias("src_type"),
+            F.col("p01").alias("clip_low"), F.col("p99").alias("clip_high"))
+        others = spark.createDataFrame([(c, "bool") for c in STATE_FLAGS] + [(c, "string") for c in STATE_LEVELS],
+                                       "column string, src_type string")
+        # Written last: it marks a complete state.
+        bounds.unionByName(others, allowMissingColumns=True).write.parquet(f"{state}/rules")
+    rules = [row.asDict() for row in spark.read.parquet(f"{state}/rules").collect()]
+    levels = {level: spark.read.parquet(f"{state}/{level}") for level in STATE_LEVELS}
+    cleaned = apply_typed_rules(df.where("clicked IS NULL").drop("clicked"), rules, levels)
+    return cleaned.select("ID", *FEATS, *[F.col(c).cast("int").alias(c) for c in [*STATE_FLAGS, *STATE_LEVELS]])
 
 
 # --------------------------------------------------------------------------- splits and tokens

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.operators.encoding import map_values
+from plinth.operators.text import encode_words
 from plinth.sources.tables import read_table
 
 OPTION_LINE = r"^\s*[1-9][0-9]?\s"
@@ -19,7 +21,7 @@ TOPIC_KEYWORDS = [
     ("law", ["항", "법", "벌칙", "처벌", "조항"]),
     ("regulation", ["규제", "감독", "허가", "승인", "제한"]),
 ]
-NO_ANSWER = "무응답"
+NO_ANSWER = "미응답"
 
 
 def _strip(c: Column) -> Column:
@@ -31,7 +33,7 @@ def question_form(text: Column) -> dict[str, Column]:
     lines = F.split(text, "\n")
     opts = F.filter(lines, lambda s: s.rlike(OPTION_LINE))
     is_mc = F.size(opts) >= 2
-    stem_lines = F.when(is_mc, F.filter(lines, lambda s: ~s.rlike(OPTION_LINE))).otherwise(lines)
+    stem_lines = F.filter(lines, lambda s: ~s.rlike(OPTION_LINE))
     stem = F.array_join(F.filter(F.transform(stem_lines, _strip), lambda s: s != ""), " ")
     return {"is_mc": is_mc, "stem": stem,
             "options": F.when(is_mc, F.transform(opts, _strip)).otherwise(F.array().cast("array<string>"))}
@@ -68,7 +70,7 @@ WITH l AS (SELECT ID, Question, string_split(Question, chr(10)) AS lines FROM ex
 o AS (SELECT *, list_filter(lines, lambda s: regexp_matches(s, '^\s*[1-9][0-9]?\s')) AS opts FROM l)
 SELECT ID, len(opts) >= 2 AS is_mc,
        array_to_string(list_filter(list_transform(
-           CASE WHEN len(opts) >= 2 THEN list_filter(lines, lambda s: NOT regexp_matches(s, '^\s*[1-9][0-9]?\s')) ELSE lines END,
+           list_filter(lines, lambda s: NOT regexp_matches(s, '^\s*[1-9][0-9]?\s')),
            lambda s: regexp_replace(s, '^\s+|\s+$', '', 'g')), lambda s: s <> ''), ' ') AS stem,
        CASE WHEN len(opts) >= 2 THEN list_transform(opts, lambda s: regexp_replace(s, '^\s+|\s+$', '', 'g'))
             ELSE []::VARCHAR[] END AS options,
@@ -96,3 +98,51 @@ def extract_answers(questions: DataFrame, outputs: DataFrame, marker: str = "답
     q = questions.select("ID", f["is_mc"].alias("is_mc"))
     j = q.join(outputs, "ID", "left")
     return j.select("ID", "is_mc", extract_answer(F.col("output"), F.col("is_mc"), marker).alias("Answer"))
+
+
+# Who the model is asked to be, by topic, and what it is asked for, by question form.
+ROLES = {"finance": "금융분석가", "security": "사이버보안 전문가", "law": "법률전문가", "regulation": "규제정책 분석가",
+         "general": "금융 전문가"}
+CHOICE_TASK = "정답 선택지 번호만 출력하세요."
+OPEN_TASK = "정확하고 간략하게 설명하세요."
+
+
+def question_render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompt of each exam question: a role by topic, the task by form, the question and its options."""
+    text = F.col("Question")
+    form = question_form(text)
+    asked = (read_table(spark, data_dir, "exam_questions", ["ID", "Question"])
+             .withColumns({"is_mc": form["is_mc"], "stem": form["stem"], "options": form["options"]})
+             .withColumn("asked", F.when(F.col("is_mc"), F.col("stem")).otherwise(text))
+             .withColumn("category", topic(F.col("asked"))))
+    role = F.concat(F.lit("당신은 "), map_values(F.col("category"), ROLES), F.lit("입니다."))
+    question = F.concat(F.lit("질문: "), F.col("asked"))
+    lines = F.when(F.col("is_mc"), F.concat(
+        F.array(role, F.lit(CHOICE_TASK), F.lit(""), question, F.lit("선택지:")), F.col("options"), F.array(F.lit(""), F.lit("답변:")))
+    ).otherwise(F.array(role, F.lit(OPEN_TASK), F.lit(""), question, F.lit(""), F.lit("답변:")))
+    return asked.select("ID", "category", F.array_join(lines, "\n").alias("prompt"))
+
+
+WORD_BREAKS = r"""[ \t\n!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+"""
+
+
+def question_word_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question as the numbers of its words, the most frequent word being 1, padded on the left with 0."""
+    questions = read_table(spark, data_dir, "exam_questions", ["ID", "Question"])
+    coded = encode_words(questions, questions, "ID", "Question", "codes", WORD_BREAKS)
+    return coded.select("ID", F.col("codes").cast("array<int>").alias("codes"))
+
+
+QUESTION_WORD_ENCODING_SQL = r"""
+WITH w AS (
+    SELECT ID, list_filter(regexp_split_to_array(lower(Question), '[ \t\n!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+'), lambda w: w <> '') AS words
+    FROM exam_questions),
+v AS (
+    SELECT word, row_number() OVER (ORDER BY count(*) DESC, word) AS code
+    FROM (SELECT unnest(words) AS word FROM w) GROUP BY word),
+m AS (SELECT map_from_entries(list((word, code::INTEGER))) AS codes FROM v),
+l AS (SELECT max(len(words)) AS longest FROM w)
+SELECT ID, list_concat(list_transform(range(longest - len(coalesce(words, []))), lambda i: 0::INTEGER),
+                       list_transform(coalesce(words, []), lambda w: codes[w])) AS codes
+FROM w, m, l
+"""

@@ -17,6 +17,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Structs as tuples of their values, also inside arrays."""
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    return [_plain(x) for x in v] if isinstance(v, list) else v
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -57,7 +64,7 @@ def assert_matches_sql(df, sql: str, data_dir: str, rel=1e-6, abs_=1e-6):
     got = [tuple(r) for r in df.collect()]
     res = duck(data_dir).execute(sql)
     want_cols = [d[0] for d in res.description]
-    want = [tuple(r) for r in res.fetchall()]
+    want = [tuple(map(_plain, r)) for r in res.fetchall()]
     assert got_cols == want_cols, f"columns differ: {got_cols} vs {want_cols}"
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     got_s = sorted(got, key=lambda r: _key(tuple(_norm(v) for v in r)))
