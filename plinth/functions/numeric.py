@@ -22,9 +22,14 @@ def clip(c: Column, lo=None, hi=None) -> Column:
     return out
 
 
+def plain_number(c: Column) -> Column:
+    """Text of digits with an optional sign, point and exponent to double; all else, 'NaN' and '12d' too, gives null."""
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+
+
 def number_from_text(c: Column) -> Column:
     """Text with thousands commas to double; '-', blanks and junk give null."""
-    return F.regexp_replace(F.trim(c), ",", "").try_cast("double")
+    return plain_number(F.regexp_replace(F.trim(c), ",", ""))
 
 
 def log1p_floor0(c: Column) -> Column:

@@ -304,13 +304,15 @@ def seq_tokens(seq):
 def impression_seq_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and containing-row counts of every browsing-sequence token.
 
-    Two aggregation stages: (token, impression) pairs first, then tokens; a hot token is
-    spread over impressions in the first stage and pre-aggregated map-side in the second.
+    Each row gives its tokens, counted as occurrences, and its distinct tokens, counted as rows. Both
+    are summed per token before the only shuffle.
     """
-    df = impressions(spark, data_dir, ["ID", "seq"])
-    pairs = df.select("ID", F.explode(seq_tokens(F.col("seq"))).alias("token"))
-    per_row = pairs.groupBy("token", "ID").agg(F.count(F.lit(1)).alias("c"))
-    return per_row.groupBy("token").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_rows"))
+    tokens = seq_tokens(F.col("seq"))
+    counted = F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).alias("n"), F.lit(0).alias("n_rows"))),
+        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("token"), F.lit(0).alias("n"), F.lit(1).alias("n_rows"))))
+    rows = impressions(spark, data_dir, ["seq"]).select(F.explode(counted).alias("one")).select("one.*")
+    return rows.groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_rows").alias("n_rows"))
 
 
 IMPRESSION_SEQ_TOKEN_COUNTS_SQL = """

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth.functions.numeric import clip
+from plinth.functions.numeric import clip, plain_number
 from plinth.functions.timeparts import calendar_parts, cyclical, days_in_month, parse_hour_text, season_phase, week_chunk
 from plinth.functions.weather import cooling_degree, discomfort_index, perceived_temperature, solar_geometry
-from plinth.operators.relational import assign_groups, attach_scalars, exclude_intervals
+from plinth.operators.relational import assign_groups, attach_scalars, flag_intervals
 from plinth.operators.rows import collapse_repeats
 from plinth.operators.stats import exact_quantiles, moments, profile_columns
 from plinth.operators.timeseries import fill_directional, interpolate_by_position, shift_and_trim, upsample
@@ -41,7 +41,7 @@ def readings(spark: SparkSession, data_dir: str, cols: list[str] | None = None,
 
 def equipment_number(c: str):
     """Equipment text ('-' for none) as a number; anything that is not a number gives null."""
-    return F.trim(F.col(c)).try_cast("double")
+    return plain_number(F.trim(F.col(c)))
 
 
 def normalised_type(c: str = "building_type"):
@@ -493,9 +493,7 @@ def meter_exclude_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     r = readings(spark, data_dir, ["num_date_time", "building_num", "date_text"], distinct=False)
     w = (read_table(spark, data_dir, "outage_windows", ["building_num", "start_ts", "end_ts", "reason"])
          .where(F.col("reason").isin("outage", "closure")))
-    kept, removed = exclude_intervals(r, w, "building_num", "ts")
-    return (kept.select("num_date_time", F.lit(False).alias("removed"))
-            .unionByName(removed.select("num_date_time", F.lit(True).alias("removed"))))
+    return flag_intervals(r, w, "building_num", "ts").select("num_date_time", "removed")
 
 
 METER_EXCLUDE_WINDOWS_SQL = """
@@ -513,7 +511,7 @@ def meter_holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     r = r.withColumn("date", F.to_date("ts"))
     b = read_table(spark, data_dir, "buildings", ["building_num", "closed_weekdays"])
     closures = (read_table(spark, data_dir, "outage_windows", ["building_num", "start_ts", "end_ts", "reason"])
-                .where(F.col("reason") == "closure")
+                .where((F.col("reason") == "closure") & (F.col("start_ts") <= F.col("end_ts")))
                 .select("building_num", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("date"))
                 .distinct().withColumn("_closed", F.lit(True)))
     j = r.join(b, "building_num", "left").join(closures, ["building_num", "date"], "left")

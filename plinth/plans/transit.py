@@ -151,7 +151,8 @@ def transit_mobility_job(spark: SparkSession, data_dir: str, out_dir: str | None
     index = (F.col("elderly_ratio") + F.col("disability_ratio")) / (F.col("subway") + F.col("sub_elevator") + F.lit(1e-6))
     out = j.select("region_code", "district", "subway", "sub_elevator", index.alias("index")).withColumn(
         "log_index", F.log1p("index"))
-    write_csv(out, out_dir or output_dir(spark, "transit_mobility_job"), partition_by=["district"])
+    # One task per district, and so one file.
+    write_csv(out.repartition("district"), out_dir or output_dir(spark, "transit_mobility_job"), partition_by=["district"])
     return out
 
 

@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from plinth.operators.cleaning import (MISSING, OTHER, CleaningState, Rule, apply_cleaning, apply_typed_rules,
-                                       fit_cleaning, rules_from_profile)
+from plinth.functions.numeric import number_from_text
+from plinth.operators.cleaning import (ANY_ACTIONS, CATEGORY_ACTIONS, MISSING, NUMERIC_ACTIONS, OTHER, CleaningState, Rule,
+                                       apply_cleaning, apply_typed_rules, fit_cleaning, rules_from_profile)
+from plinth.operators.relational import flag_intervals
 from plinth.plans.clicks import ALL_ACTION_RULES
-from plinth.operators.cleaning import ANY_ACTIONS, CATEGORY_ACTIONS, NUMERIC_ACTIONS
 
 
 def cleaned(spark, values, kind, *rules, rows=None, stats=None):
@@ -96,3 +98,19 @@ def test_typed_rules(spark):
 
 def test_the_full_rule_table_has_every_action():
     assert {rule.action for rule in ALL_ACTION_RULES} == ANY_ACTIONS | CATEGORY_ACTIONS | NUMERIC_ACTIONS
+
+
+def test_numbers_in_text(spark):
+    texts = {"12": 12.0, "-3.5": -3.5, "1,234": 1234.0, ".5": 0.5, "2e3": 2000.0, "12d": None, "NaN": None, "Infinity": None, "-": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number_from_text(F.col("t")).alias("n")).collect()
+    assert dict(map(tuple, rows)) == texts
+
+
+def test_windows_cover_whole_hours_only(spark):
+    rows = spark.createDataFrame([(1, "2024-06-01 10:00"), (1, "2024-06-01 11:00"), (1, "2024-06-01 12:00")], "k int, t string")
+    rows = rows.withColumn("ts", F.col("t").cast("timestamp_ntz"))
+    # The second window is made up to end before it starts.
+    windows = spark.createDataFrame([(1, "2024-06-01 10:30", "2024-06-01 11:40"), (1, "2024-06-01 12:00", "2024-06-01 09:00")], "k int, a string, b string")
+    windows = windows.select("k", F.col("a").cast("timestamp_ntz").alias("start_ts"), F.col("b").cast("timestamp_ntz").alias("end_ts"))
+    flags = flag_intervals(rows, windows, "k", "ts").orderBy("ts").collect()
+    assert [r.removed for r in flags] == [False, True, False]
