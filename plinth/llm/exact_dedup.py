@@ -59,7 +59,7 @@ def _compared(rows: DataFrame, id_col: str, text_col: str, largest: bool) -> Dat
 
 
 def label_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           keep: str = "smallest", part_rows: int = 2_000) -> DataFrame:
+                           keep: str = "smallest", part_rows: int = 500) -> DataFrame:
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     ``keep`` names the id that stays in a group of equal texts: ``smallest`` or ``largest``.
@@ -83,7 +83,7 @@ def label_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          keep: str = "smallest", part_rows: int = 2_000) -> DataFrame:
+                          keep: str = "smallest", part_rows: int = 500) -> DataFrame:
     """The rows that stay, with all their columns."""
     largest = keep == "largest"
     rows = _keyed(docs, id_col, text_col, part_rows)
