@@ -126,14 +126,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 8_000,
     wanted = first(given.join(ids, "id"), most_labelled).unionByName(
         first(ids.join(given, "id", "left_anti"), most_unlabelled).withColumn("label", F.lit(-1.0)))
     sample = (rows.join(F.broadcast(wanted), "id")
-              .mapInPandas(views, "id long, label double, text array<float>, metadata array<float>")
-              .toPandas().sort_values("id", ignore_index=True))
+              .mapInPandas(views, "id long, label double, text array<float>, metadata array<float>"))
+    # The samples are bounded, so one task can fit the model; only its weights reach the driver.
+    fitted = sample.groupBy().applyInPandas(_fitted, "text array<double>, metadata array<double>, combined array<double>").head()
+    return QualityModel(*map(np.array, fitted)) if fitted else None
+
+
+def _fitted(sample: pd.DataFrame) -> pd.DataFrame:
+    """One row with the weights of a co-trained model, or none with too few labels."""
+    sample = sample.sort_values("id", ignore_index=True)
     known = sample["label"].to_numpy() >= 0
     good = sample["label"].to_numpy()[known] >= 0.5
     if min(good.sum(), (~good).sum()) < LEAST_LABELS:
-        return None
+        return pd.DataFrame(columns=["text", "metadata", "combined"], dtype=object)
     features = [np.stack(sample[view].to_list()) for view in ("text", "metadata")]
-    return co_train([view[known] for view in features], good.astype(float), [view[~known] for view in features])
+    model = co_train([view[known] for view in features], good.astype(float), [view[~known] for view in features])
+    return pd.DataFrame({"text": [model.text], "metadata": [model.metadata], "combined": [model.combined]})
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
