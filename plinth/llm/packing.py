@@ -29,6 +29,7 @@ from plinth.session import require_checkpoint_dir
 
 END_ID = 0
 GROUP_PIECES = 10_000
+MOST_TASKS = 10_000
 
 
 class WordEncoder(dict):
@@ -251,7 +252,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2_048, id_c
     columns = [id_col, "piece", "start", "length", "ids_crc32"]
     short = (pieces.where(F.col("length") < size)
              .withColumn("group", F.pmod(F.xxhash64("number"), F.lit(groups))))
-    placed = short.select("group", "number", "length").groupBy("group").applyInPandas(
+    # Rows are short but take long to pack, so tasks are dealt by groups rather than by bytes.
+    tasks = min(groups, MOST_TASKS)
+    placed = short.select("group", "number", "length").repartition(tasks, "group").groupBy("group").applyInPandas(
         packed, "number long, sequence_id long, offset long")
     full = pieces.where(F.col("length") == size).select(
         *columns, (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
