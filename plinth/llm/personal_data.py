@@ -3,7 +3,7 @@
 Email addresses, IP addresses, card numbers and phone numbers are found by patterns. They seed a search for
 identifiers that no pattern knows: the words before and after each match are lexical patterns, and each joins
 all instances that it has around it, seeds and other words that look like identifiers. Scores pass over this
-graph in rounds. A pattern is as good as the instances it finds, smoothed towards 0 while it has found few;
+graph in rounds until they settle. A pattern is as good as the instances it finds, smoothed towards 0 while it has found few;
 an instance is as good as its patterns together. Instances that end above a threshold are added as ``id``.
 
 Defined cases: a null text counts as empty; repeated rows each get their spans; copies of a text do not
@@ -31,6 +31,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LEAST_LENGTH, LEAST_DIGITS = 8, 2
+EDGES_PER_TASK = 2_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -100,22 +101,28 @@ def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "instances": [instances(text, spans) for text, spans in zip(batch["text"], known)]})
 
 
-def unseen_instances(found: DataFrame, rounds: int, confidence: float, smoothing: float) -> DataFrame:
+def unseen_instances(found: DataFrame, tolerance: float, confidence: float, smoothing: float) -> DataFrame:
     """Values that are no known matches but stand where known ones do. ``found``: value, seed, pattern."""
     edges = found.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
-    values = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score")).where("score > 0")
-    for _ in range(rounds):
-        patterns = (edges.join(values, "value", "left").groupBy("pattern")
-                    .agg((F.sum(F.coalesce("score", F.lit(0.0))) / (F.count(F.lit(1)) + smoothing)).alias("good")))
+    # Many rounds over a small graph: tasks by its size, or each round leaves a file per shuffle partition.
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    edges = edges.coalesce(tasks)
+    values = edges.groupBy("value").agg(F.max("seed").alias("seed"), F.max("seed").cast("double").alias("score")).coalesce(tasks).checkpoint()
+    change = 1.0
+    # Scores only ever rise and stay below 1, so this ends.
+    while change > tolerance:
+        patterns = (edges.join(values.select("value", "score"), "value").coalesce(tasks).groupBy("pattern")
+                    .agg((F.sum("score") / (F.count(F.lit(1)) + smoothing)).alias("good")))
         # Independent patterns: an instance is wrong only if all of them are.
         wrong = F.exp(F.sum(F.log(1 - F.least("good", F.lit(0.999)))))
-        values = (edges.join(patterns, "pattern").groupBy("value")
-                  .agg(F.when(F.max("seed"), 1.0).otherwise(1 - wrong).alias("score"), F.max("seed").alias("seed"))
-                  .checkpoint())
+        values = (edges.join(patterns, "pattern").coalesce(tasks).groupBy("value")
+                  .agg(F.max("seed").alias("seed"), F.when(F.max("seed"), 1.0).otherwise(1 - wrong).alias("score"))
+                  .join(values.select("value", F.col("score").alias("before")), "value").coalesce(tasks).checkpoint())
+        change = values.agg(F.max(F.col("score") - F.col("before"))).head()[0] or 0.0
     return values.where(~F.col("seed") & (F.col("score") >= confidence)).select("value")
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3,
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tolerance: float = 1e-4,
                        confidence: float = 0.8, smoothing: float = 5.0) -> DataFrame:
     """Per document its id, ``known`` and ``added`` spans: arrays of start, kind (place in KINDS) and end."""
     require_checkpoint_dir(docs.sparkSession)
@@ -127,7 +134,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     each = rows.select("row", F.explode("instances").alias("one")).select("row", "one.*")
     graph = each.select("value", "seed", F.explode("patterns").alias("pattern"))
-    unseen = unseen_instances(graph, rounds, confidence, smoothing)
+    unseen = unseen_instances(graph, tolerance, confidence, smoothing)
     added = (each.where(~F.col("seed")).join(unseen, "value").groupBy("row")
              .agg(F.sort_array(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end"))).alias("added")))
     return rows.join(added, "row", "left").select(

@@ -38,6 +38,17 @@ def test_contexts_of_known_matches_reveal_others(spark):
     assert all(not rows[i].added for i in rows if i != 100)
 
 
+def test_identifiers_far_from_known_matches_are_found(spark):
+    # All addresses and keys here are made up for the test. No address stands after "=": the first keys are
+    # known by the words after them, and only they tell that "=" comes before keys.
+    texts = [(i, f"write to user{i}@mail.example soon") for i in range(40)]
+    texts += [(100 + i, f"token = key{i:03}x{i * 7919:06} soon") for i in range(30)]
+    texts += [(200 + i, f"token = key{i:03}y{i * 7907:06} end{i}") for i in range(60)]
+    rows = {r.doc_id: r for r in find_personal_data(documents(spark, texts)).collect()}
+    for doc_id, text in texts[40:]:
+        assert [text[span.start:span.end] for span in rows[doc_id].added] == [text.split()[2]], text
+
+
 def test_odd_rows(spark):
     rows = find_personal_data(documents(spark, odd_texts())).collect()
     assert sorted((r.doc_id for r in rows), key=str) == sorted((doc_id for doc_id, _ in odd_texts()), key=str)
