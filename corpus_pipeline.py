@@ -21,8 +21,8 @@ from plinth.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    model = fit_quality(docs, read_table(spark, sf_dir, "labels", ["doc_id", "quality"]))
+    """Drop the documents that the quality classifier rejects: junk and toxic ones."""
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model).where("accepted").select("row.*")
 
 

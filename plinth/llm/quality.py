@@ -1,20 +1,22 @@
 """Quality classifier trained by co-training on two views of a document.
 
-One classifier sees the text's content: how often each byte occurs and how words repeat. The other sees the
-page's metadata: language, source, length and layout. Both start from the labelled documents. In each round, each
+One classifier sees the text's content: how often each byte occurs, how words repeat, and its words that speak most
+for a bad document, so that a few toxic words in a long text count. The other sees the page's metadata: language, source, length and layout. Both start from the labelled documents. In each round, each
 labels the unlabelled documents that it is sure about, and those pseudo-labels join the other's training set.
 Held-out labelled documents then calibrate both views together into one probability, which scores every document.
 
 Only the fit uses samples: at most ``most_labelled`` labelled and ``most_unlabelled`` other documents, the first
 in the order of a hash of their ids. Scoring covers every document and whole texts.
 
-Defined cases: a null text counts as empty, other nulls as a value of their own; a document with several labels
+Defined cases: a toxic document is a bad one, whatever its quality label, and one without a toxic label is not
+toxic; a null text counts as empty, other nulls as a value of their own; a document with several labels
 counts by their mean, null labels do not count; with fewer than ``LEAST_LABELS`` labels of either class no model
 is fitted, scores are null and every document is accepted; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -27,6 +29,9 @@ from pyspark.sql import functions as F
 
 LEAST_LABELS = 20
 CATEGORY_SLOTS = 64
+WORD_SLOTS = 1 << 16
+STRONGEST = 3
+LETTERS = re.compile(r"[^\W\d_]+")
 VIEW_COLUMNS = ["text", "lang", "source"]
 
 
@@ -41,6 +46,22 @@ def text_view(text: str) -> np.ndarray:
     return np.array([*shares, repeats, variety, len(data) / max(1, len(words)) / 10], np.float32)
 
 
+def word_slots(text: str) -> np.ndarray:
+    """Hashed slots of the different words of a text, regardless of case."""
+    return np.array([xxhash.xxh32_intdigest(word) % WORD_SLOTS for word in set(LETTERS.findall(text.lower()))], np.int32)
+
+
+def word_evidence(bad: np.ndarray, good: np.ndarray, n_bad: float, n_good: float) -> np.ndarray:
+    """How surely words are more frequent in bad documents, in standard errors of the difference of their shares."""
+    share = (bad + good + 1) / (n_bad + n_good + 2)
+    return (bad / n_bad - good / n_good) / np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good))
+
+
+def strongest(evidence: np.ndarray) -> np.ndarray:
+    """The largest values, at least 0 each, in descending order."""
+    return np.sort(np.append(evidence, np.zeros(STRONGEST)))[:-STRONGEST - 1:-1] / 3
+
+
 def metadata_view(text: str, lang: str | None, source: str | None) -> np.ndarray:
     """Language and source in hashed slots, with length and layout of the page."""
     slots = np.zeros(CATEGORY_SLOTS, np.float32)
@@ -71,64 +92,89 @@ def margin(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(rows @ weights[:-1] + weights[-1], -30, 30)
 
 
+def fit_text(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Evidence of each word slot, and weights for the text view followed by a document's strongest evidence."""
+    bad, good = (np.bincount(np.concatenate(slots[labels == label]), minlength=WORD_SLOTS) for label in (0, 1))
+    n_good = labels.sum()
+    n_bad = len(labels) - n_good
+    # A document's own label must not speak through its words, or every rare word would seem to tell.
+    others = [strongest(word_evidence(bad[of] - (1 - label), good[of] - label, n_bad - (1 - label), n_good - label))
+              for of, label in zip(slots, labels)]
+    return word_evidence(bad, good, n_bad, n_good), fit_logistic(np.hstack([rows, others]), labels)
+
+
+def text_margin(rows: np.ndarray, slots: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return margin(np.hstack([rows, np.reshape([strongest(words[of]) for of in slots], (-1, STRONGEST))]), weights)
+
+
 @dataclass
 class QualityModel:
+    words: np.ndarray
     text: np.ndarray
     metadata: np.ndarray
     combined: np.ndarray
 
-    def score(self, text_rows: np.ndarray, metadata_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, text_rows: np.ndarray, slots: np.ndarray, metadata_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probabilities of good quality: by text, by metadata, and by both."""
-        views = np.stack([margin(text_rows, self.text), margin(metadata_rows, self.metadata)], axis=1)
+        views = np.stack([text_margin(text_rows, slots, self.words, self.text), margin(metadata_rows, self.metadata)], axis=1)
         p = 1 / (1 + np.exp(-np.column_stack([views, margin(views, self.combined)])))
         return p[:, 0], p[:, 1], p[:, 2]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], rounds: int = 3,
+def co_train(known: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray], rounds: int = 3,
              sure: float = 0.98) -> QualityModel:
-    """``views``: rows of the labelled documents in either view; ``pools``: of the unlabelled ones."""
+    """``known``: text rows, word slots and metadata rows of the labelled documents; ``pool``: of the unlabelled ones."""
     held = np.zeros(len(labels), bool)
     for label in (0, 1):
         of_label = np.random.default_rng(0).permutation(np.flatnonzero(labels == label))
         held[of_label[:len(of_label) // 4]] = True
-    models = [fit_logistic(view[~held], labels[~held]) for view in views]
+    text, slots, metadata = (view[~held] for view in known)
+    by_text, by_metadata = fit_text(text, slots, labels[~held]), fit_logistic(metadata, labels[~held])
     for _ in range(rounds):
-        guesses = [1 / (1 + np.exp(-margin(pool, model))) for pool, model in zip(pools, models)]
-        for own, other in ((0, 1), (1, 0)):
-            taught = np.abs(guesses[other] - 0.5) >= sure - 0.5
-            models[own] = fit_logistic(np.concatenate([views[own][~held], pools[own][taught]]),
-                                       np.concatenate([labels[~held], guesses[other][taught] >= 0.5]))
-    margins = np.stack([margin(view[held], model) for view, model in zip(views, models)], axis=1)
-    return QualityModel(*models, fit_logistic(margins, labels[held], penalty=0.1))
-
-
-def _view_rows(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return (np.stack([text_view(text) for text in batch["text"]]),
+        margins = text_margin(*pool[:2], *by_text), margin(pool[2], by_metadata)
+        guesses = [1 / (1 + np.exp(-of_view)) for of_view in margins]
+        sure_text, sure_metadata = (np.abs(guess - 0.5) >= sure - 0.5 for guess in guesses)
+        by_text = fit_text(np.concatenate([text, pool[0][sure_metadata]]), np.concatenate([slots, pool[1][sure_metadata]]),
+                           np.concatenate([labels[~held], guesses[1][sure_metadata] >= 0.5]))
+        by_metadata = fit_logistic(np.concatenate([metadata, pool[2][sure_text]]),
+                                   np.concatenate([labels[~held], guesses[0][sure_text] >= 0.5]))
+    margins = np.stack([text_margin(known[0][held], known[1][held], *by_text), margin(known[2][held], by_metadata)], axis=1)
+    return QualityModel(*by_text, by_metadata, fit_logistic(margins, labels[held], penalty=0.1))
+
+
+def _view_rows(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (np.stack([text_view(text) for text in batch["text"]]), batch["text"].map(word_slots).to_numpy(),
             np.stack([metadata_view(*row) for row in zip(*(batch[column] for column in VIEW_COLUMNS))]))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 8_000, most_unlabelled: int = 8_000,
-                id_col: str = "doc_id", label_col: str = "quality") -> QualityModel | None:
-    """Fit on samples of bounded size. ``docs`` has the id and VIEW_COLUMNS, ``labels`` the id and a label of 0 or 1."""
+                id_col: str = "doc_id", label_col: str = "quality", toxic_col: str = "toxic") -> QualityModel | None:
+    """Fit on samples of bounded size. ``docs`` has the id and VIEW_COLUMNS, ``labels`` the id, a label of 0 or 1, and
+    may have a second one that is 1 for toxic documents."""
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                text, metadata = _view_rows(batch)
-                yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "text": list(text), "metadata": list(metadata)})
+                text, words, metadata = _view_rows(batch)
+                yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "text": list(text), "words": words,
+                                    "metadata": list(metadata)})
 
     def first(ids: DataFrame, most: int) -> DataFrame:
         return ids.orderBy(F.xxhash64("id"), "id").limit(most)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"), "lang", "source").where("id IS NOT NULL")
-    given = labels.groupBy(F.col(id_col).alias("id")).agg(F.avg(label_col).alias("label")).where("label IS NOT NULL")
+    good = F.col(label_col)
+    if toxic_col in labels.columns:
+        good = F.when(F.col(toxic_col) == 1, 0).otherwise(good)
+    given = labels.groupBy(F.col(id_col).alias("id")).agg(F.avg(good).alias("label")).where("label IS NOT NULL")
     ids = rows.select("id").distinct()
     # Both samples are bounded, and so is what is broadcast.
     wanted = first(given.join(ids, "id"), most_labelled).unionByName(
         first(ids.join(given, "id", "left_anti"), most_unlabelled).withColumn("label", F.lit(-1.0)))
     sample = (rows.join(F.broadcast(wanted), "id")
-              .mapInPandas(views, "id long, label double, text array<float>, metadata array<float>"))
+              .mapInPandas(views, "id long, label double, text array<float>, words array<int>, metadata array<float>"))
     # The samples are bounded, so one task can fit the model; only its weights reach the driver.
-    fitted = sample.groupBy().applyInPandas(_fitted, "text array<double>, metadata array<double>, combined array<double>").head()
+    fitted = sample.groupBy().applyInPandas(
+        _fitted, "words array<double>, text array<double>, metadata array<double>, combined array<double>").head()
     return QualityModel(*map(np.array, fitted)) if fitted else None
 
 
@@ -138,10 +184,10 @@ def _fitted(sample: pd.DataFrame) -> pd.DataFrame:
     known = sample["label"].to_numpy() >= 0
     good = sample["label"].to_numpy()[known] >= 0.5
     if min(good.sum(), (~good).sum()) < LEAST_LABELS:
-        return pd.DataFrame(columns=["text", "metadata", "combined"], dtype=object)
-    features = [np.stack(sample[view].to_list()) for view in ("text", "metadata")]
+        return pd.DataFrame(columns=["words", "text", "metadata", "combined"], dtype=object)
+    features = [np.stack(sample["text"].to_list()), sample["words"].to_numpy(), np.stack(sample["metadata"].to_list())]
     model = co_train([view[known] for view in features], good.astype(float), [view[~known] for view in features])
-    return pd.DataFrame({"text": [model.text], "metadata": [model.metadata], "combined": [model.combined]})
+    return pd.DataFrame({name: [weights] for name, weights in vars(model).items()})
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:

@@ -125,5 +125,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by text, by metadata and by both, and whether it is accepted."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
-    model = fit_quality(docs, read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+    model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return score_quality(docs, model).select("row.doc_id", "text_score", "metadata_score", "score", "accepted")

@@ -10,7 +10,7 @@ def test_held_out_documents_are_told_apart(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = fit_quality(docs, labels.where("doc_id % 3 <> 0"))
     held = score_quality(docs, model).select("row.doc_id", "accepted").join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
-    good, bad = ([r.accepted for r in held if r.quality == quality] for quality in (1, 0))
+    good, bad = ([r.accepted for r in held if (r.quality == 1 and r.toxic != 1) == wanted] for wanted in (True, False))
     assert sum(good) / len(good) >= 0.97
     assert sum(bad) / len(bad) <= 0.3
 
@@ -26,6 +26,22 @@ def test_unlabelled_documents_teach_the_views(spark):
     assert all((r.metadata_score > 0.5) == bool(r.doc_id % 2) for r in rows)
 
 
+def test_single_toxic_words_are_caught(spark):
+    # Made-up texts: every fourth has one of two made-up insults among 150 words, and all have good quality.
+    rng = random.Random(2)
+    words = [a + b + c for a in ("ta", "ri", "mo") for b in ("ne", "lo", "su") for c in ("", "ka", "vi")]
+    texts = []
+    for i in range(600):
+        text = [rng.choice(words) for _ in range(150)]
+        if i % 4 == 0:
+            text[rng.randrange(150)] = rng.choice(["Tarine,", "sumolo"])
+        texts.append((i, " ".join(text)))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    rows = score_quality(docs, fit_quality(docs, labels)).where("row.doc_id >= 400").select("row.doc_id", "accepted").collect()
+    assert all(r.accepted == (r.doc_id % 4 != 0) for r in rows)
+
+
 def test_without_labels_everything_is_accepted(spark):
     docs = documents(spark, odd_texts())
     none = spark.createDataFrame([], "doc_id long, quality int")
