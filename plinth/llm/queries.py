@@ -12,11 +12,14 @@ from plinth.llm.fingerprints import compare_with_edits
 from plinth.llm.mixing import plan_mix
 from plinth.llm.near_dedup import label_near_duplicates
 from plinth.llm.packing import pack_documents
+from plinth.llm.passages import remove_passages
 from plinth.llm.personal_data import KINDS, find_personal_data
 from plinth.llm.quality import fit_quality, score_quality
 from plinth.llm.repeats import remove_repeats
+from plinth.llm.search import rank_documents
 from plinth.llm.token_counts import token_count
 from plinth.llm.url_filter import judge_urls
+from plinth.llm.whitening import whiten
 from plinth.sources.tables import read_table
 
 # Texts equal but for the case of A-Z form a group; its row with the largest doc_id stays.
@@ -127,3 +130,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return score_quality(docs, model).select("row.doc_id", "text_score", "metadata_score", "score", "accepted")
+
+
+def unshared_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in passages of 200 bytes that occur twice, and what is left without them."""
+    found = remove_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where it may have leaked into the corpus."""
+    return rank_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its first 32 principal components, each scaled to variance 1."""
+    found = whiten(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+    each = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return (found.select("vec_id", "n", "deviation", "identity_error", each.alias("at", "one"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error"))
