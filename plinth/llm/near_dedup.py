@@ -8,9 +8,9 @@ similarity 1 in 100,000 has fewer, and of more similar ones still fewer). So the
 frequent postings are skipped and looked up in the signatures of the pairs found. Pairs with enough
 collisions are confirmed on the full sets.
 
-A list of thousands of near copies would give millions of pairs. So each list first links its members to
-its first one. What these links join needs no more comparisons; only pairs between different components
-of a list are compared, in blocks of bounded size.
+A list of thousands of near copies would give millions of pairs. So in a few rounds each component first proposes
+links to the largest component of its lists, and what they join counts as one from then on. Only pairs that are still in
+different components of a list are compared, in blocks of bounded size.
 
 Defined cases: texts without words are linked with nothing; a text with fewer words than a shingle is one
 shingle; a null text counts as empty; a null id is larger than any other; repeated rows are in one
@@ -40,6 +40,8 @@ FACTORS = np.random.default_rng(64).integers(
 LAST_ID = 2**63 - 1
 BLOCK_ROWS = 2_000
 GROUP_ROWS = 20_000
+# Most links that a component proposes in each round: few while all are apart, more for the few left over.
+LINKS_BY_ROUND = (1, 2, 4, COORDINATES)
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
@@ -132,13 +134,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(similar("left", "right")).select("a", "b"))
 
 
-def _first_links(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Each list's members with its first one, where their sizes allow the similarity."""
-    sizes = lists.join(classes.select("class", "size"), "class")
-    heads = sizes.groupBy("post").agg(F.min(F.struct("class", "size")).alias("head"))
-    near = F.least("size", "head.size") * 100 >= F.greatest("size", "head.size") * percent
-    return (sizes.join(heads, "post").where((F.col("class") > F.col("head.class")) & near)
-            .select(F.col("head.class").alias("a"), F.col("class").alias("b")).distinct())
+def _first_links(lists: DataFrame, classes: DataFrame, components: DataFrame, percent: int, most: int) -> DataFrame:
+    """Up to ``most`` links for each component, each with the component that has most members in a list that both are in.
+
+    Each component of a list sends one member whose size allows the similarity. Of several links, those that most lists
+    suggest come first, since the two are most alike.
+    """
+    order = F.xxhash64("class", F.lit(most))
+    members = (lists.join(components, F.col("class") == F.col("node")).join(classes.select("class", "size"), "class")
+               .groupBy("post", "component").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct(order, "class", "size")).alias("one")))
+    heads = members.groupBy("post").agg(F.max(F.struct("members", -F.col("component"), "one")).alias("head"), F.count(F.lit(1)).alias("parts"))
+    size, other = F.col("one.size"), F.col("head.one.size")
+    near = F.least(size, other) * 100 >= F.greatest(size, other) * percent
+    links = (members.join(heads.where("parts > 1"), "post").where((F.col("one.class") != F.col("head.one.class")) & near)
+             .groupBy("component", F.col("head.one.class").alias("a"), F.col("one.class").alias("b")).count())
+    best = Window.partitionBy("component").orderBy(F.desc("count"), "a", "b")
+    return links.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most).select("a", "b")
+
+
+def _contracted(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (``node``, ``component``) after these links between nodes are added."""
+    def named(end: str) -> DataFrame:
+        return components.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+
+    between = (links.join(named("a"), "a").join(named("b"), "b").where("of_a <> of_b")
+               .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct().checkpoint())
+    if between.isEmpty():
+        return components
+    joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("after"))
+    return (components.join(joined, "component", "left").select("node", F.coalesce("after", "component").alias("component"))
+            .checkpoint())
 
 
 def _links_across(lists: DataFrame, classes: DataFrame, sketches: DataFrame, components: DataFrame,
@@ -241,10 +266,12 @@ def _labelled(docs: DataFrame, width: int, percent: int, id_col: str, text_col:
     prefixes = _prefixes(classes, matches).checkpoint()
     lists = prefixes.select("class", F.explode("posts").alias("post"))
     sets = _candidate_sets(docs, classes.join(prefixes.select("class"), "class"), width, text_col).checkpoint()
-    links = _confirmed(_first_links(lists, classes, percent), sets, percent).checkpoint()
-    across = _links_across(lists, classes, sets.select("class", "sketch"), connected_components(links), percent)
-    links = links.unionByName(_confirmed(across, sets, percent))
-    linked = of_digest.join(connected_components(links), F.col("class") == F.col("node"), "left").select(
+    components = prefixes.select(F.col("class").alias("node"), F.col("class").alias("component"))
+    for most in LINKS_BY_ROUND:
+        components = _contracted(components, _confirmed(_first_links(lists, classes, components, percent, most), sets, percent))
+    across = _links_across(lists, classes, sets.select("class", "sketch"), components, percent)
+    components = _contracted(components, _confirmed(across, sets, percent))
+    linked = of_digest.join(components, F.col("class") == F.col("node"), "left").select(
         "digest", "first", F.coalesce("component", "class").alias("component"))
     least = linked.groupBy("component").agg(F.min("first").alias("least"))
     found = signed.select("id", "row", "size", "digest", "text_key").join(

@@ -25,7 +25,8 @@ from plinth.session import require_checkpoint_dir
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A number is tried from its first digit only, and as a whole: its later digits would match no better.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -58,7 +59,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(start, 0, end) for start, end in _emails(text)]
     if DIGIT.search(text):
         for match in IP.finditer(text):
-            if all(int(part) <= 255 for part in match.group().split(".")):
+            parts = [part.lstrip("0") for part in match.group().split(".")]
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                 found.append((match.start(), 1, match.end()))
         for match in CARD.finditer(text):
             digits = re.sub("[ -]", "", match.group())

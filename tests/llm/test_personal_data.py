@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from plinth.llm.personal_data import CARD, EMAIL, IP, PHONE, find_personal_data, known_spans
 from tests.llm.corpora import documents, odd_texts
@@ -54,3 +55,16 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id for r in rows), key=str) == sorted((doc_id for doc_id, _ in odd_texts()), key=str)
     assert not any(r.known or r.added for r in rows)
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_long_numbers_take_linear_time():
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(5)
+    for _ in range(3_000):
+        text = "".join(rng.choices("0129. x", k=rng.randint(1, 30)))
+        expected = [match.span() for match in plain.finditer(text) if all(int(part) <= 255 for part in match.group().split("."))]
+        assert [(start, end) for start, kind, end in known_spans(text) if kind == 1] == expected
+    begin = time.perf_counter()
+    assert known_spans("1" * 5_000 + ".1.1.1 " + "0" * 5_000 + "7.1.1.1") == [(5_007, 1, 10_014)]
+    assert known_spans("3" * 1_000_000) == []
+    assert time.perf_counter() - begin < 2
