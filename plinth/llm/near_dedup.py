@@ -40,8 +40,8 @@ FACTORS = np.random.default_rng(64).integers(
 LAST_ID = 2**63 - 1
 BLOCK_ROWS = 2_000
 GROUP_ROWS = 20_000
-# Most links that a component proposes in each round: few while all are apart, more for the few left over.
-LINKS_BY_ROUND = (1, 2, 4, COORDINATES)
+# Most links that a component proposes in each round: more once few are left over.
+LINKS_BY_ROUND = (2, 6)
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
