@@ -38,6 +38,38 @@ def neighbour_mean(nodes: DataFrame, edges: DataFrame, value: str, out: str) ->
             .withColumn(out, F.coalesce(F.col("_m"), F.lit(0.0))).drop("_m"))
 
 
+def distinct_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each pair of different nodes that an edge joins, in both directions and once: ``graph_id``, ``src``, ``dst``.
+
+    Edges with an end that is no node are left out.
+    """
+    present = nodes.select("graph_id", "node_id")
+    pairs = both_directions(edges.where("src <> dst")).distinct()
+    for end in ("src", "dst"):
+        pairs = pairs.join(present.withColumnRenamed("node_id", end), ["graph_id", end], "left_semi")
+    return pairs.select("graph_id", "src", "dst")
+
+
+def convolve(nodes: DataFrame, neighbours: DataFrame, sums: list[str], norms: list[str], rounds: int) -> DataFrame:
+    """Nodes after rounds in which each takes up its neighbours' values; all columns go in one join a round.
+
+    The columns ``sums`` grow by the neighbours' sum. The columns ``norms`` become the neighbours' sum, each value divided by
+    the root of the product of both nodes' numbers of neighbours.
+    """
+    degree = neighbours.groupBy("graph_id", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("_degree"))
+    out = nodes.join(degree, ["graph_id", "node_id"], "left")
+    root = F.sqrt("_degree")
+    for _ in range(rounds):
+        sent = out.select("graph_id", F.col("node_id").alias("dst"), *sums, *[(F.col(name) / root).alias(name) for name in norms])
+        met = (neighbours.join(sent, ["graph_id", "dst"]).groupBy("graph_id", F.col("src").alias("node_id"))
+               .agg(*[F.sum(name).alias(f"_{name}") for name in (*sums, *norms)]))
+        none = F.lit(0.0)
+        out = out.join(met, ["graph_id", "node_id"], "left").select(
+            "graph_id", "node_id", "_degree", *[(F.col(name) + F.coalesce(f"_{name}", none)).alias(name) for name in sums],
+            *[F.coalesce(F.col(f"_{name}") / root, none).alias(name) for name in norms])
+    return out.drop("_degree")
+
+
 def gated_pool(nodes: DataFrame, gate: Column, value: Column) -> DataFrame:
     """Per graph: mean of ``value`` and the softmax(``gate``)-weighted sum of ``value``.
 

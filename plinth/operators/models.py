@@ -54,6 +54,15 @@ def fit_forest_regressor(train: DataFrame, features: list[str], label: str, num_
     return Pipeline(stages=[_assembler(features), rf]).fit(train)
 
 
+def fit_even_forest(train: DataFrame, features: list[str], label: str, num_trees: int = 40, max_depth: int = 7,
+                    feature_share: float = 0.7, seed: int = 42) -> PipelineModel:
+    """Forest whose trees differ by the features that they may use, not by rows, so the order of the rows changes nothing."""
+    from pyspark.ml.regression import RandomForestRegressor
+    forest = RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
+                                   featureSubsetStrategy=str(feature_share), bootstrap=False, seed=seed)
+    return Pipeline(stages=[_assembler(features), forest]).fit(train)
+
+
 def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
     """Regression prediction as ``out``; helper columns are dropped."""
     res = model.transform(df)
@@ -122,6 +131,41 @@ def predict_ridge(df: DataFrame, model: dict, out: str = "prediction") -> DataFr
     return df.withColumn(out, expr)
 
 
+def _moments(sums: dict, size: int) -> np.ndarray:
+    """Cross-products of (1, features, target), from the sums of one group of rows."""
+    out = np.zeros((size + 2, size + 2))
+    out[0, 0], out[0, -1], out[-1, -1] = sums["n"], sums["sy"] or 0, sums["syy"] or 0
+    for i in range(size):
+        out[0, i + 1], out[i + 1, -1] = sums[f"sx{i}"] or 0, sums[f"sxy{i}"] or 0
+        out[i + 1, i + 1:-1] = [sums[f"sxx{i}_{j}"] or 0 for j in range(i, size)]
+    return np.triu(out) + np.triu(out, 1).T
+
+
+def fit_ridge_by_folds(train: DataFrame, features: list[str], target: str, fold_col: str,
+                       penalties: list[float]) -> tuple[float, float, list[float]]:
+    """Ridge with the penalty of least squared error on held-out folds (the smallest of equals), fitted on all rows.
+
+    Returns the penalty, the intercept and the weights. The penalty counts for the features as they are. One pass sums each
+    fold; what a fold's model learns from is the total less that fold, and its error follows from the fold's own sums.
+    """
+    folds = [_moments(row.asDict(), len(features)) for row in
+             train.groupBy(fold_col).agg(*_gram_aggs(features, target)).collect()]
+    total = sum(folds, np.zeros((len(features) + 2,) * 2))
+
+    def fit(sums: np.ndarray, penalty: float) -> np.ndarray:
+        # Without rows to learn from, everything stays 0; the intercept is not penalised.
+        shrink = np.diag([0.0 if sums[0, 0] else 1.0, *[penalty] * len(features)])
+        return np.linalg.solve(sums[:-1, :-1] + shrink, sums[:-1, -1])
+
+    def error(penalty: float) -> float:
+        ends = [np.append(fit(total - fold, penalty), -1) for fold in folds]
+        return float(sum(end @ fold @ end for end, fold in zip(ends, folds)))
+
+    best = min(sorted(penalties), key=error)
+    intercept, *weights = fit(total, best).tolist()
+    return best, intercept, weights
+
+
 def fit_ridge_by_group(train: DataFrame, group: list[str], features: list[str], target: str,
                        alpha: float = 1.0) -> DataFrame:
     """One ridge model per group: Gram sums per group, then one small solve per group.

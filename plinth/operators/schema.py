@@ -90,3 +90,18 @@ def drop_null_columns(frames: list[DataFrame], how: str = "any") -> list[DataFra
             if (how == "any" and present < n) or (how == "all" and present == 0):
                 bad.add(c)
     return [df.drop(*[c for c in df.columns if c in bad]) for df in frames]
+
+
+# Names of id and time columns, the most telling first. Names are compared exactly.
+ID_NAMES = ["product_id", "prod_id", "id", "ID"]
+TIME_NAMES = ["date", "일시", "datetime", "timestamp", "ts", "time"]
+
+
+def infer_id_column(columns: list[str]) -> str:
+    """The first of ID_NAMES that is a column, else the table's first column."""
+    return next((name for name in ID_NAMES if name in columns), columns[0])
+
+
+def time_candidates(columns: list[str]) -> list[str]:
+    """The columns that may hold times, in the order of TIME_NAMES."""
+    return [name for name in TIME_NAMES if name in columns]

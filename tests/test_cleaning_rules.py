@@ -88,6 +88,13 @@ def test_rules_from_a_profile():
         ("c", "fillna_const", 3.0, None), ("d", "fillna_median", None, None)]
 
 
+def test_advice_on_modes_and_in_words():
+    profile = [{"name": "a", "impute_strategy": "Mode"}, {"col": "b", "drop_recommended": " T "}, {"col": "c", "drop_recommended": "2"},
+               {"col": "d", "drop_recommended": "no", "impute_strategy": "ZERO"}, {"col": "e", "impute_strategy": "const:x"}]
+    assert [(r.column, r.action, r.value) for r in rules_from_profile(profile)] == [
+        ("a", "fillna_median", None), ("b", "drop", None), ("c", "drop", None), ("d", "fillna_const", 0.0), ("e", "fillna_const", 0.0)]
+
+
 def test_typed_rules(spark):
     df = spark.createDataFrame([(None, True, "b", 1, "k"), (9.0, None, "z", None, "k")], "n double, f boolean, s string, o int, rest string")
     codes = spark.createDataFrame([("a", 0), ("b", 1)], "_level string, _code int")
