@@ -345,7 +345,8 @@ def profile_extremes(df: DataFrame, cols: list[str]) -> DataFrame:
 def write_submission(scored: DataFrame, id_col: str, prob_col: str, path: str) -> DataFrame:
     """Number scored rows 0.. in id order (a distributed row index) and write a headered CSV."""
     out = row_index(scored.select(id_col, prob_col), [F.col(id_col)], name="row_id").select("row_id", id_col, prob_col)
-    write_csv(out.orderBy("row_id"), path)
+    # The index leaves the rows in order, across files and within each.
+    write_csv(out, path)
     return out
 
 

@@ -34,16 +34,15 @@ def box_counts(centres: DataFrame, targets: DataFrame, delta: float, id_col: str
     """For each centre, the targets with ``|dlat| <= delta`` and ``|dlon| <= delta`` (0 when none).
 
     Targets sharing exact coordinates are collapsed to one weighted row first, so repeated
-    locations never multiply the join.
+    locations never multiply the join. Each target enters the nine cells around it; every centre stays one row.
     """
     size = delta * _CELL_SLACK
-    t = (targets.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_w"))
-         .withColumn("_cy", F.floor(F.col("latitude") / size)).withColumn("_cx", F.floor(F.col("longitude") / size)))
     offs = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    t = (targets.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_w")).withColumn("_o", F.explode(offs))
+         .withColumn("_cy", F.floor(F.col("latitude") / size) + F.col("_o.dy"))
+         .withColumn("_cx", F.floor(F.col("longitude") / size) + F.col("_o.dx")).drop("_o"))
     c = (centres.select(id_col, F.col("latitude").alias("_lat0"), F.col("longitude").alias("_lon0"))
-         .withColumn("_o", F.explode(offs))
-         .withColumn("_cy", F.floor(F.col("_lat0") / size) + F.col("_o.dy"))
-         .withColumn("_cx", F.floor(F.col("_lon0") / size) + F.col("_o.dx")).drop("_o"))
+         .withColumn("_cy", F.floor(F.col("_lat0") / size)).withColumn("_cx", F.floor(F.col("_lon0") / size)))
     m = (c.join(t, ["_cy", "_cx"])
          .where((F.abs(F.col("latitude") - F.col("_lat0")) <= delta) & (F.abs(F.col("longitude") - F.col("_lon0")) <= delta))
          .groupBy(id_col).agg(F.sum("_w").alias(out)))
