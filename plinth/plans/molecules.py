@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.graphs import both_directions, degrees, gated_pool, morgan_bits, neighbour_mean, vocabulary_map
 from plinth.operators.metrics import regression_metrics
-from plinth.session import output_dir
+from plinth.session import output_dir, require_checkpoint_dir
 from plinth.sources.files import write_csv
 from plinth.sources.tables import read_table
 
@@ -489,15 +489,19 @@ def molecule_oof_stack(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Out-of-fold base predictions for every training molecule and a nested-fold ridge stack.
 
     Returns ``(ID, model, fold, prediction)`` for each base model and 'stack'; test molecules
-    have fold null (and molecules without atoms get the training mean). Stored as Parquet.
+    have fold null. Molecules without atoms get the mean of the training labels, their own left out. Stored as Parquet.
     """
+    from plinth.operators.splits import hash_bucket
     from plinth.operators.stacking import stacked_oof
-    _, train, test, no_graph, feats = _molecule_sets(spark, data_dir, seed, k)
+    mol, train, test, no_graph, feats = _molecule_sets(spark, data_dir, seed, k)
     res = stacked_oof(train, test, "ID", "fold", k, feats, "Inhibition", _learners(seed))
-    mean = train.agg(F.avg("Inhibition").alias("_m"))
-    missing = (no_graph.where(F.col("Inhibition").isNull()).select("ID").crossJoin(F.broadcast(mean))
+    sums = mol.agg(F.sum("Inhibition").alias("_s"), F.count("Inhibition").alias("_n"))
+    own = F.col("Inhibition").isNotNull().cast("int")
+    mean = F.try_divide(F.col("_s") - F.coalesce("Inhibition", F.lit(0.0)), F.col("_n") - own)
+    fold = F.when(own == 1, hash_bucket(F.col("ID"), str(seed), k).cast("int"))
+    missing = (no_graph.crossJoin(F.broadcast(sums))
                .withColumn("model", F.explode(F.array(*[F.lit(n) for n in (*BASE_LEARNERS, "stack")])))
-               .select("ID", "model", F.lit(None).cast("int").alias("fold"), F.col("_m").alias("prediction")))
+               .select("ID", "model", fold.alias("fold"), mean.alias("prediction")))
     out = res.unionByName(missing)
     path = out_dir or output_dir(spark, "molecule_oof_stack")
     out.write.mode("overwrite").parquet(path)
@@ -505,31 +509,30 @@ def molecule_oof_stack(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def molecule_ensemble_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
-                          k: int = 5, accept_score: float = 0.0) -> DataFrame:
+                          k: int = 5, accept_score: float | None = None) -> DataFrame:
     """Out-of-fold base models, a blend chosen by competition score, and test predictions in [0, 100].
 
-    Quarantines molecules without a graph, stores out-of-fold and test predictions per model,
-    logs the run and writes the submission CSV only when the blend's score reaches
-    ``accept_score``.
+    Logs every run. One whose blend reaches ``accept_score`` (by default, the score of predicting the mean) is kept: it
+    stores the molecules without a graph, the out-of-fold and test predictions per model, and the submission CSV.
     """
     from plinth.operators.blending import simplex_score_search
     from plinth.operators.stacking import oof_predictions
     out = out_dir or output_dir(spark, "molecule_ensemble_job")
     mol, train, test, no_graph, feats = _molecule_sets(spark, data_dir, seed, k)
-    no_graph.write.mode("overwrite").parquet(f"{out}/quarantine")
-    train = train.persist()
+    require_checkpoint_dir(spark)
+    train = train.checkpoint()
     oof, tst = oof_predictions(train, test, "ID", "fold", list(range(k)), feats, "Inhibition", _learners(seed))
-    oof.write.mode("overwrite").parquet(f"{out}/oof")
-    tst.write.mode("overwrite").parquet(f"{out}/test_predictions")
-    oof = spark.read.parquet(f"{out}/oof")
-    tst = spark.read.parquet(f"{out}/test_predictions")
+    oof, tst = oof.checkpoint(), tst.checkpoint()
     names = list(BASE_LEARNERS)
     wide = oof.groupBy("ID").pivot("model", names).agg(F.first("prediction")).join(
         train.select("ID", F.col("Inhibition").alias("y")), "ID")
     grid = simplex_score_search(wide, "y", tuple(names), parts=10)
     best = grid.where("best").first()
     weights = {"ridge": best["wa"], "gbt": best["wb"], "forest": best["wc"]}
-    mean = train.agg(F.avg("Inhibition")).first()[0]
+    mean, deviation, span = train.agg(
+        F.avg("Inhibition"), F.stddev_pop("Inhibition"), F.max("Inhibition") - F.min("Inhibition")).first()
+    if accept_score is None:
+        accept_score = 0.5 * (1 - min(deviation / span, 1)) if span else 0.0
     blend = sum((F.lit(w) * F.col(n) for n, w in weights.items()), F.lit(0.0))
     test_wide = tst.groupBy("ID").pivot("model", names).agg(F.first("prediction"))
     pred = test_wide.select("ID", F.least(F.greatest(blend, F.lit(0.0)), F.lit(100.0)).alias("Inhibition"))
@@ -540,6 +543,9 @@ def molecule_ensemble_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     append_run_metrics(spark, f"{out}/runs", "molecule_ensemble_job", seed, {"weights": weights, "folds": k},
                        {"oof_blend_score": best["score"]})
     if best["score"] >= accept_score:
+        no_graph.write.mode("overwrite").parquet(f"{out}/quarantine")
+        oof.write.mode("overwrite").parquet(f"{out}/oof")
+        tst.write.mode("overwrite").parquet(f"{out}/test_predictions")
         write_csv(result, f"{out}/submission")
     return result
 
@@ -574,7 +580,6 @@ def molecule_knn_impute(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     Returns ``(ID, n_atoms, n_bonds, n_aromatic, radius_of_gyration, imputed, n_neighbours)``.
     """
     from plinth.operators.imputation import knn_mean_fill
-    from plinth.session import require_checkpoint_dir
     require_checkpoint_dir(spark)
     size = radius_of_gyration(atoms(spark, data_dir, ["graph_id", "aromatic", "x", "y", "z"]))
     nb = bonds(spark, data_dir, ["graph_id"]).groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_bonds"))

@@ -21,6 +21,19 @@ def test_oof_stack_law(spark, sf_dir, tmp_path):
     assert scores["stack"] >= max(scores[n] for n in m.BASE_LEARNERS) - 0.01
     keys = res.groupBy("ID", "model").count().where("count > 1").count()
     assert keys == 0
+    assert res.count() == 4 * y.count()
+    # A molecule without atoms gets the mean of the other labels.
+    labels = {row.ID: row.y for row in y.where("y IS NOT NULL").collect()}
+    atoms = {row.graph_id for row in spark.read.parquet(f"{sf_dir}/atoms.parquet").select("graph_id").distinct().collect()}
+    for row in res.where("model = 'stack'").collect():
+        if row.ID not in atoms:
+            others = [value for key, value in labels.items() if key != row.ID]
+            assert abs(row.prediction - sum(others) / len(others)) < 1e-9
+
+
+def test_a_rejected_run_keeps_no_files(spark, small_dir, tmp_path):
+    m.molecule_ensemble_job(spark, small_dir, out_dir=str(tmp_path / "out"), accept_score=1.1).count()
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["runs"]
 
 
 def test_ensemble_job_law(spark, sf_dir, tmp_path):
