@@ -1,12 +1,11 @@
 """Whiten embeddings: project them on the principal components and scale each component to variance 1.
 
 Each task keeps an eigendecomposition of the scatter of the vectors it has seen. A batch of centred vectors changes the
-scatter by few rank-one terms, the rows of its triangular factor and the difference of the means. After each, the new
-eigenvalues are the roots of a secular equation with the old ones as
-poles; directions that the vector does not touch stay as they are (deflation). Two tasks' results are combined in the
-same way: the directions of one, and the difference of both means, are added to the other. A last pass projects all
-vectors on the basis found, diagonalises their covariance there (Rayleigh-Ritz), and so brings the components to full
-precision.
+scatter by few rank-one terms: the rows of its triangular factor and the difference of the means. After each term, the
+new eigenvalues are the roots of a secular equation with the old ones as poles; directions that the term does not touch
+stay as they are (deflation). Two tasks' results are combined in the same way: the directions of one, and the difference
+of both means, are added to the other. A last pass projects all vectors on the basis found, diagonalises their covariance
+there (Rayleigh-Ritz), and so brings the components to full precision.
 
 Entries are stored as whole numbers of ``STEP``, so sums do not depend on the order of the rows.
 
