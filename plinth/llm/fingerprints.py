@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.llm.ids import accepts_any_id
+
 LEAST, USUAL, MOST = 8, 32, 1024
 STRICT, LOOSE = 2**32 // 128, 2**32 // 16
 GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
@@ -98,6 +100,7 @@ def _with_next(docs: DataFrame, id_col: str, text_col: str, rows_per_part: int)
     return rows.select("*", F.posexplode(parts_of("place")).alias("copied", "part"))
 
 
+@accepts_any_id()
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        rows_per_part: int = 1_000) -> DataFrame:
     """Fingerprint each text and an edited one, whose last quarter comes from the start of the next text.

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.components import connected_components
+from plinth.llm.ids import accepts_any_id
 from plinth.llm.shingles import mixed, sequence_hashes, word_hashes
 from plinth.llm.tables import broadcast_if_small
 from plinth.session import require_checkpoint_dir
@@ -230,6 +231,7 @@ def _compare_lists(percent: int):
     return compare
 
 
+@accepts_any_id("component_id")
 def label_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -243,6 +245,7 @@ def label_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         F.nullif("label", F.lit(LAST_ID)).alias("component_id"), "kept")
 
 
+@accepts_any_id()
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One row of each component, with all its columns."""

@@ -25,18 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from plinth.llm.ids import accepts_any_id
 from plinth.session import require_checkpoint_dir
 
 END_ID = 0
 GROUP_PIECES = 10_000
 MOST_TASKS = 10_000
+# Longer words seldom come again, and in texts without spaces a word can be a whole document.
+LONGEST_KEPT = 64
 
 
 class WordEncoder(dict):
     """Token ids of words (as bytes), for a tokenizer that drops white space and encodes word by word.
 
     Words seen before are looked up. Two generations of them are kept, so memory stays bounded while
-    frequent words stay in.
+    frequent words stay in. Words over LONGEST_KEPT bytes are encoded each time.
     """
 
     def __init__(self, path: str, most_words: int = 250_000):
@@ -66,6 +69,8 @@ class WordEncoder(dict):
                 ids = self._modelled(word.decode())
             else:
                 ids = self._encoded(word.decode())
+        if len(word) > LONGEST_KEPT:
+            return ids
         if len(self) >= self.most_words:
             self.older = dict(self)
             self.clear()
@@ -226,6 +231,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, size: int, id_col: str,
             .select(F.when(~F.col("missing"), F.col("id")).alias(id_col), "piece", "start", "length", "ids_crc32"))
 
 
+@accepts_any_id()
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2_048, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Place every piece of every document: its columns with ``sequence_id`` and ``offset``.

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.llm.ids import accepts_any_id
 from plinth.session import require_checkpoint_dir
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -124,6 +125,7 @@ def unseen_instances(found: DataFrame, tolerance: float, confidence: float, smoo
     return values.where(~F.col("seed") & (F.col("score") >= confidence)).select("value")
 
 
+@accepts_any_id()
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tolerance: float = 1e-4,
                        confidence: float = 0.8, smoothing: float = 5.0) -> DataFrame:
     """Per document its id, ``known`` and ``added`` spans: arrays of start, kind (place in KINDS) and end."""

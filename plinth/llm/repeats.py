@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plinth.llm.ids import accepts_any_id
 from plinth.llm.shingles import BASE, mixed, sequence_hashes, word_hashes
 from plinth.session import require_checkpoint_dir
 
@@ -217,6 +218,7 @@ def _without(width: int, text_col: str):
     return cut
 
 
+@accepts_any_id()
 def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's id, ``n_words``, ``n_removed``, and its text without repeats, words joined by a space.
 

@@ -12,6 +12,7 @@ rule fits is allowed; an empty list allows everything.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -41,8 +42,8 @@ class RuleIndex:
     """Read access to a rule file. The arrays stay on disk; the system pages in what lookups touch."""
 
     def __init__(self, path: str):
-        rules, widths = (int(x) for x in np.fromfile(path, np.uint64, 2))
-        at = 16
+        rules, widths, self.most_labels = (int(x) for x in np.fromfile(path, np.uint64, 3))
+        at = 24
 
         def part(kind: type, count: int) -> np.ndarray:
             nonlocal at
@@ -60,10 +61,11 @@ class RuleIndex:
         """``rules``: host, start of the path, and whether it blocks. Of repeated rules the last one counts."""
         blocks = {(host + start).encode(): block for host, start, block in rules}
         lengths = sorted({len(text.decode().partition("/")[2]) + 1 if b"/" in text else 0 for text in blocks})
+        most_labels = max((text.partition(b"/")[0].count(b".") + 1 for text in blocks), default=0)
         order = sorted(blocks, key=lambda text: (xxhash.xxh64_intdigest(text), text))
         with open(path, "wb") as file:
             for kind, values in (
-                    (np.uint64, [len(order), len(lengths)]),
+                    (np.uint64, [len(order), len(lengths), most_labels]),
                     (np.uint64, [xxhash.xxh64_intdigest(text) for text in order]),
                     (np.uint64, np.cumsum([0, *map(len, order)])),
                     (np.uint64, lengths),
@@ -90,9 +92,9 @@ class RuleIndex:
         return self.texts[int(self.starts[rule]):int(self.starts[rule + 1])].tobytes()
 
     def candidates(self, host: str, path: str) -> list[bytes]:
-        """Texts of all rules that would fit, longest host first."""
+        """Texts of all rules that would fit, longest host first. No host is longer than that of the longest rule."""
         starts = [path[:n] for n in self.path_lengths if n <= len(path)]
-        labels = host.split(".")
+        labels = host.rsplit(".", self.most_labels)[-self.most_labels:]
         return [(".".join(labels[i:]) + start).encode() for i in range(len(labels)) for start in starts]
 
 
@@ -124,5 +126,7 @@ def _share_rules(spark: SparkSession, rules: Iterable[tuple[str, str, bool]]) ->
     """Write the rule file on the driver and have Spark copy it to every executor."""
     path = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), f"url-rules-{uuid.uuid4().hex}.bin")
     RuleIndex.write(path, rules)
+    # Executors may ask for it as long as the program runs.
+    atexit.register(os.remove, path)
     spark.sparkContext.addFile(path)
     return os.path.basename(path)

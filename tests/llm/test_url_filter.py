@@ -47,5 +47,18 @@ def test_no_rules_allow_everything(tmp_path):
     assert index.candidates("a.com", "/x") == [] and list(index.find([b"a.com"])) == [-1]
 
 
+def test_verdicts_equal_a_plain_search(spark):
+    # Made-up hosts and paths; one host has 100,000 dots.
+    rng = random.Random(5)
+    hosts = [".".join(rng.choice(["a", "b", "net", "org", ""]) for _ in range(rng.randint(1, 5))) for _ in range(300)]
+    urls = [(host, rng.choice(["", "/", "/x", "/xy", "/xyz"])) for host in [*hosts, "a." * 100_000 + "net"]]
+    expected = []
+    for host, path in urls:
+        fitting = [(h + p, "block" if block else "allow") for h, p, block in RULES
+                   if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        expected.append(max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow")))
+    assert judged(spark, [f"http://{host}{path}" for host, path in urls]) == expected
+
+
 def test_query_matches_sql(spark, sf_dir):
     assert_matches_sql(url_verdicts(spark, sf_dir), URL_VERDICTS_SQL, sf_dir)
