@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plinth.functions.numeric import clip, plain_number
 from plinth.functions.timeparts import calendar_parts, cyclical, days_in_month, parse_hour_text, season_phase, week_chunk
 from plinth.functions.weather import cooling_degree, discomfort_index, perceived_temperature, solar_geometry
+from plinth.operators.backoff import attach_levels, fit_levels, level_deviation, level_mean
 from plinth.operators.relational import assign_groups, attach_scalars, flag_intervals
 from plinth.operators.rows import collapse_repeats
 from plinth.operators.stats import exact_quantiles, moments, profile_columns
@@ -105,9 +106,7 @@ def load_baseline_forecast(spark: SparkSession, data_dir: str,
 
     The forecast for a scored hour is the training mean of the same building, hour of day and
     weekday; missing levels fall back to (building, hour), the building, then the global mean.
-    The finest level is one partial (map-side) aggregate of sums and counts; the coarser levels
-    roll up from it, so the readings are scanned once for all three. Level means are joined
-    back on their keys, so a building holding most rows is split by adaptive skew joins.
+    All levels come from one small grid per building, which the scored rows join once.
     Exact repeats are identical copies, so the non-null filter runs below their collapse and
     reaches the scan.
     """
@@ -120,19 +119,14 @@ def load_baseline_forecast(spark: SparkSession, data_dir: str,
     cut, end = F.lit(cutoff).cast("timestamp_ntz"), F.lit(score_end).cast("timestamp_ntz")
     fit = r.where(F.col("ts") < cut)
     score = r.where((F.col("ts") >= cut) & (F.col("ts") <= end))
-    fine = fit.groupBy("building_num", "h", "wd").agg(F.sum("y").alias("_s"), F.count("y").alias("_c"))
-    l1 = fine.select("building_num", "h", "wd", (F.col("_s") / F.col("_c")).alias("m1"))
-    l2 = fine.groupBy("building_num", "h").agg((F.sum("_s") / F.sum("_c")).alias("m2"))
-    l3 = fine.groupBy("building_num").agg((F.sum("_s") / F.sum("_c")).alias("m3"))
-    glob = fine.agg((F.sum("_s") / F.sum("_c")).alias("m4"))
-    s = (score.join(l1, ["building_num", "h", "wd"], "left").join(l2, ["building_num", "h"], "left")
-         .join(l3, ["building_num"], "left"))
-    s = attach_scalars(s, glob)
-    p = F.coalesce("m1", "m2", "m3", "m4")
+    slots = {"h": 24, "wd": 7}
+    grid = fit_levels(fit, "building_num", slots, {"hour_weekday": ("y", ["h", "wd"]), "hour": ("y", ["h"]), "building": ("y", [])})
+    s = attach_scalars(attach_levels(score, grid, "building_num", slots), fit.agg(F.avg("y").alias("overall")))
+    p = F.coalesce(level_mean("hour_weekday"), level_mean("hour"), level_mean("building"), "overall")
     err = F.lit(2.0) * F.abs(p - F.col("y")) / (F.abs(F.col("y")) + F.abs(p) + F.lit(1e-8))
     return (s.groupBy("building_num")
             .agg((F.avg(err) * 100).alias("smape"), F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(F.col("m1").isNull()).alias("n_backoff")))
+                 F.count_if(level_mean("hour_weekday").isNull()).alias("n_backoff")))
 
 
 LOAD_BASELINE_FORECAST_SQL = """
@@ -160,30 +154,37 @@ FROM j GROUP BY building_num
 
 # --------------------------------------------------------------------------- hierarchical statistics
 
-def hierarchical_stats(fit: DataFrame, rows: DataFrame, key: str = "building_num") -> DataFrame:
+HOUR_SLOTS = {"h": 24, "wd": 7, "hol": 2}
+STAT_LEVELS = {"hour_weekday": ("w", ["h", "wd"]), "hour_holiday": ("w", ["h", "hol"]), "hour": ("w", ["h"]), "building": ("w", []),
+               "building_hour": ("y", ["h"])}
+
+
+def hierarchical_stats(fit: DataFrame, rows: DataFrame, key: str = "building_num", leave_own: bool = False) -> DataFrame:
     """Weekday-weighted target mean and sample deviation with back-off, attached to ``rows``.
 
     Both frames carry ``key``, ``h`` (hour), ``wd`` (weekday, Monday 0) and ``hol`` (0/1);
     ``fit`` also carries ``y``. Levels are (key, h, wd), (key, h, hol), (key, h) and (key); a
     missing mean or deviation falls through the later levels and finally to the unweighted
-    global value, each independently. ``bld_mean``/``bld_std`` are the (key) level alone.
+    global value, each independently. ``bld_mean``/``bld_std`` are the (key) level alone,
+    ``bh_mean`` is the unweighted mean of (key, h).
+
+    With ``leave_own``, ``rows`` are the rows of ``fit``, and each row's statistics leave its own ``y`` out, so a
+    model that learns from them never sees the label in its inputs.
     """
     weights = F.array(*[F.lit(w) for w in WEEKDAY_WEIGHTS])
-    fw = fit.withColumn("w", F.col("y") * F.element_at(weights, F.col("wd") + 1))
-    lv = (fw.groupingSets([[key, "h", "wd"], [key, "h", "hol"], [key, "h"], [key]], key, "h", "wd", "hol")
-          .agg(F.avg("w").alias("m"), F.stddev_samp("w").alias("s"), F.grouping_id().alias("g")))
-    l1 = lv.where("g = 1").select(key, "h", "wd", F.col("m").alias("m1"), F.col("s").alias("s1"))
-    l2 = lv.where("g = 2").select(key, "h", "hol", F.col("m").alias("m2"), F.col("s").alias("s2"))
-    l3 = lv.where("g = 3").select(key, "h", F.col("m").alias("m3"), F.col("s").alias("s3"))
-    l4 = lv.where("g = 7").select(key, F.col("m").alias("bld_mean"), F.col("s").alias("bld_std"))
-    glob = fit.agg(F.avg("y").alias("g_mean"), F.stddev_samp("y").alias("g_std"))
-    j = (rows.join(l1, [key, "h", "wd"], "left").join(l2, [key, "h", "hol"], "left")
-         .join(l3, [key, "h"], "left").join(l4, [key], "left"))
-    j = attach_scalars(j, glob)
+    weighted = F.col("y") * F.element_at(weights, F.col("wd") + 1)
+    grid = fit_levels(fit.withColumn("w", weighted), key, HOUR_SLOTS, STAT_LEVELS)
+    overall = fit.agg(F.count("y").alias("overall_n"), F.avg("y").alias("overall_mean"),
+                      (F.var_pop("y") * F.count("y")).alias("overall_ss"))
+    j = attach_scalars(attach_levels(rows, grid, key, HOUR_SLOTS), overall)
+    own_w, own_y = (weighted, F.col("y")) if leave_own else (None, None)
+    levels = ("hour_weekday", "hour_holiday", "hour", "building")
     return j.withColumns({
-        "stat_mean": F.coalesce("m1", "m2", "m3", "bld_mean", "g_mean"),
-        "stat_std": F.coalesce("s1", "s2", "s3", "bld_std", "g_std"),
-    })
+        "stat_mean": F.coalesce(*[level_mean(name, own_w) for name in levels], level_mean("overall", own_y)),
+        "stat_std": F.coalesce(*[level_deviation(name, own_w) for name in levels], level_deviation("overall", own_y)),
+        "bld_mean": level_mean("building", own_w), "bld_std": level_deviation("building", own_w),
+        "bh_mean": level_mean("building_hour", own_y),
+    }).drop(*[f"{name}_{part}" for name in (*STAT_LEVELS, "overall") for part in ("n", "mean", "ss")])
 
 
 def _with_hour_parts(r: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -436,7 +437,7 @@ def meter_upsample(spark: SparkSession, data_dir: str, minutes: int = 20) -> Dat
     r = readings(spark, data_dir, ["num_date_time", "building_num", "date_text", "temperature", "humidity",
                                    "power_consumption"])
     r = r.where(F.col("ts").isNotNull())
-    return upsample(r, ["building_num"], "ts", ["temperature", "humidity"], ["power_consumption"], minutes)
+    return upsample(r, ["building_num"], "ts", ["temperature", "humidity"], ["power_consumption"], minutes, week_chunk("ts"))
 
 
 METER_UPSAMPLE_SQL = """
@@ -470,7 +471,7 @@ def meter_shift_and_trim(spark: SparkSession, data_dir: str, start: str = "2024-
     else:
         r = r.where(F.col("building_num") == building_num)
     r = r.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-    out = shift_and_trim(r, ["building_num"], ["ts"], "power_consumption", rows, "shifted_power")
+    out = shift_and_trim(r, ["building_num"], ["ts"], "power_consumption", rows, "shifted_power", week_chunk("ts"))
     return out.select("num_date_time", "shifted_power")
 
 

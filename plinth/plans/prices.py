@@ -115,7 +115,8 @@ PRICE_FILL_INCOMPLETE_SQL = _fill_sql()
 def price_sliding_windows(spark: SparkSession, data_dir: str, size: int = 5, horizon: int = 10) -> DataFrame:
     """Full windows of closing prices per ticker, labelled with the Open ``horizon`` rows after the newest day."""
     df = parsed_prices(spark, data_dir).withColumn("end_date", F.col("Date"))
-    w = sliding_windows(df, ["ticker"], ["Date"], "Close", "Open", size, horizon, end_col="end_date")
+    w = sliding_windows(df, ["ticker"], ["Date"], "Close", "Open", size, horizon, end_col="end_date",
+                        chunk=F.substring("Date", 1, 4))
     return w.select("ticker", "end_date", F.col("window").alias("closes"), "label")
 
 
