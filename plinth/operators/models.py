@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 FEATURES = "_features"
 
 
-def _assembler(features: list[str]) -> VectorAssembler:
+def assemble(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol=FEATURES, handleInvalid="keep")
 
 
@@ -34,7 +34,7 @@ def fit_gbt_classifier(train: DataFrame, features: list[str], label: str, weight
                         seed=seed, maxBins=max_bins)
     if weight_col:
         gbt.setWeightCol(weight_col)
-    return Pipeline(stages=[_assembler(features), gbt]).fit(train)
+    return Pipeline(stages=[assemble(features), gbt]).fit(train)
 
 
 def fit_gbt_regressor(train: DataFrame, features: list[str], label: str, max_depth: int = 5,
@@ -43,7 +43,7 @@ def fit_gbt_regressor(train: DataFrame, features: list[str], label: str, max_dep
     from pyspark.ml.regression import GBTRegressor
     gbt = GBTRegressor(featuresCol=FEATURES, labelCol=label, maxDepth=max_depth, maxIter=max_iter,
                        stepSize=step_size, subsamplingRate=subsample, seed=seed, maxBins=max_bins)
-    return Pipeline(stages=[_assembler(features), gbt]).fit(train)
+    return Pipeline(stages=[assemble(features), gbt]).fit(train)
 
 
 def fit_forest_regressor(train: DataFrame, features: list[str], label: str, num_trees: int = 60,
@@ -51,7 +51,7 @@ def fit_forest_regressor(train: DataFrame, features: list[str], label: str, num_
     from pyspark.ml.regression import RandomForestRegressor
     rf = RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
                                seed=seed)
-    return Pipeline(stages=[_assembler(features), rf]).fit(train)
+    return Pipeline(stages=[assemble(features), rf]).fit(train)
 
 
 def fit_even_forest(train: DataFrame, features: list[str], label: str, num_trees: int = 40, max_depth: int = 7,
@@ -60,7 +60,7 @@ def fit_even_forest(train: DataFrame, features: list[str], label: str, num_trees
     from pyspark.ml.regression import RandomForestRegressor
     forest = RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
                                    featureSubsetStrategy=str(feature_share), bootstrap=False, seed=seed)
-    return Pipeline(stages=[_assembler(features), forest]).fit(train)
+    return Pipeline(stages=[assemble(features), forest]).fit(train)
 
 
 def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
