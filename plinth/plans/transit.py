@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.geo import EARTH_RADIUS_M, haversine_m, point_lat, point_lon
+from plinth.operators.nearest import nearest_points
 from plinth.operators.rows import first_per_key
 from plinth.session import output_dir
 from plinth.sources.files import write_csv
@@ -171,3 +172,46 @@ SELECT region_code, district, subway, sub_elevator,
        ln(1 + (elderly_ratio + disability_ratio) / (subway + sub_elevator + 1e-6)) AS log_index
 FROM c
 """
+
+
+SERVICE_KINDS = ["subway", "subway_elevator", "bus_stop", "lift"]
+
+
+def transit_nearest_service_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                far_metres: float = 500.0) -> DataFrame:
+    """For each residential block the nearest service of every kind, and per district the residents far from it.
+
+    ``<out>/far_residents`` sums the population of blocks over ``far_metres`` from a kind of service; where there is no such
+    service at all, everybody counts as far from it.
+    """
+    out = out_dir or output_dir(spark, "transit_nearest_service_job")
+    placed = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    p = points(spark, data_dir, ["point_id", "kind", "region_code", "district", "population", "latitude", "longitude"]).where(placed)
+    blocks = first_per_key(p.where(F.col("kind") == "block"), ["region_code"], [F.col("point_id")])
+    services = p.where(F.col("kind").isin(SERVICE_KINDS)).select("point_id", "kind", "latitude", "longitude")
+    nearest = nearest_points(blocks, services, "point_id", "point_id", "kind", f"{out}/cubes")
+    every = blocks.withColumn("kind", F.explode(F.array(*[F.lit(kind) for kind in SERVICE_KINDS])))
+    (every.join(nearest, ["point_id", "kind"], "left").select("region_code", "kind", "district", "nearest_id", "metres", "population")
+     .write.mode("overwrite").parquet(f"{out}/nearest"))
+    found = spark.read.parquet(f"{out}/nearest")
+    far = F.col("metres").isNull() | (F.col("metres") > far_metres)
+    found.groupBy("district", "kind").agg(F.coalesce(F.sum(F.when(far, F.col("population"))), F.lit(0)).alias("population")).write.mode(
+        "overwrite").parquet(f"{out}/far_residents")
+    return found.drop("population")
+
+
+TRANSIT_NEAREST_SERVICE_SQL = """
+WITH p AS (SELECT * FROM transit_points WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY region_code ORDER BY point_id) AS rn FROM p WHERE kind = 'block')
+      WHERE rn = 1),
+k AS (SELECT unnest(['subway', 'subway_elevator', 'bus_stop', 'lift']) AS kind),
+a AS (
+  SELECT b.region_code, b.district, k.kind, s.point_id,
+         pow(sin(radians(s.latitude - b.latitude) / 2), 2)
+           + cos(radians(b.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - b.longitude) / 2), 2) AS a
+  FROM b CROSS JOIN k LEFT JOIN p s ON s.kind = k.kind),
+d AS (SELECT *, 2 * 6371000.0 * atan2(sqrt(a), sqrt(1 - a)) AS metres FROM a),
+m AS (SELECT *, min(metres) OVER (PARTITION BY region_code, kind) AS least FROM d)
+SELECT region_code, kind, district, min(point_id) AS nearest_id, min(metres) AS metres
+FROM m WHERE metres IS NULL OR metres <= least + 0.001 GROUP BY region_code, kind, district
+"""
