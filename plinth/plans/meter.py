@@ -119,9 +119,9 @@ def load_baseline_forecast(spark: SparkSession, data_dir: str,
     cut, end = F.lit(cutoff).cast("timestamp_ntz"), F.lit(score_end).cast("timestamp_ntz")
     fit = r.where(F.col("ts") < cut)
     score = r.where((F.col("ts") >= cut) & (F.col("ts") <= end))
-    slots = {"h": 24, "wd": 7}
-    grid = fit_levels(fit, "building_num", slots, {"hour_weekday": ("y", ["h", "wd"]), "hour": ("y", ["h"]), "building": ("y", [])})
-    s = attach_scalars(attach_levels(score, grid, "building_num", slots), fit.agg(F.avg("y").alias("overall")))
+    slots = {"h": range(24), "wd": range(7)}
+    grid = fit_levels(fit, ["building_num"], slots, {"hour_weekday": ("y", ["h", "wd"]), "hour": ("y", ["h"]), "building": ("y", [])})
+    s = attach_scalars(attach_levels(score, grid, ["building_num"], slots), fit.agg(F.avg("y").alias("overall")))
     p = F.coalesce(level_mean("hour_weekday"), level_mean("hour"), level_mean("building"), "overall")
     err = F.lit(2.0) * F.abs(p - F.col("y")) / (F.abs(F.col("y")) + F.abs(p) + F.lit(1e-8))
     return (s.groupBy("building_num")
@@ -154,12 +154,13 @@ FROM j GROUP BY building_num
 
 # --------------------------------------------------------------------------- hierarchical statistics
 
-HOUR_SLOTS = {"h": 24, "wd": 7, "hol": 2}
+# Readings without a readable time have an hour and weekday of -1.
+HOUR_SLOTS = {"h": range(-1, 24), "wd": range(-1, 7), "hol": range(2)}
 STAT_LEVELS = {"hour_weekday": ("w", ["h", "wd"]), "hour_holiday": ("w", ["h", "hol"]), "hour": ("w", ["h"]), "building": ("w", []),
                "building_hour": ("y", ["h"])}
 
 
-def hierarchical_stats(fit: DataFrame, rows: DataFrame, key: str = "building_num", leave_own: bool = False) -> DataFrame:
+def hierarchical_stats(fit: DataFrame, rows: DataFrame, key: str = "building_num", halves: bool = False) -> DataFrame:
     """Weekday-weighted target mean and sample deviation with back-off, attached to ``rows``.
 
     Both frames carry ``key``, ``h`` (hour), ``wd`` (weekday, Monday 0) and ``hol`` (0/1);
@@ -168,23 +169,24 @@ def hierarchical_stats(fit: DataFrame, rows: DataFrame, key: str = "building_num
     global value, each independently. ``bld_mean``/``bld_std`` are the (key) level alone,
     ``bh_mean`` is the unweighted mean of (key, h).
 
-    With ``leave_own``, ``rows`` are the rows of ``fit``, and each row's statistics leave its own ``y`` out, so a
-    model that learns from them never sees the label in its inputs.
+    With ``halves``, both frames also carry ``half`` (0/1), and a row takes the statistics of the other half only.
     """
+    keys = [key, "half"] if halves else [key]
     weights = F.array(*[F.lit(w) for w in WEEKDAY_WEIGHTS])
-    weighted = F.col("y") * F.element_at(weights, F.col("wd") + 1)
-    grid = fit_levels(fit.withColumn("w", weighted), key, HOUR_SLOTS, STAT_LEVELS)
-    overall = fit.agg(F.count("y").alias("overall_n"), F.avg("y").alias("overall_mean"),
-                      (F.var_pop("y") * F.count("y")).alias("overall_ss"))
-    j = attach_scalars(attach_levels(rows, grid, key, HOUR_SLOTS), overall)
-    own_w, own_y = (weighted, F.col("y")) if leave_own else (None, None)
+    fw = fit.withColumn("w", F.col("y") * F.element_at(weights, F.col("wd") + 1))
+    grid = fit_levels(fw, keys, HOUR_SLOTS, STAT_LEVELS)
+    in_half = [F.when(F.col("half") == half, F.col("y")) for half in (0, 1)] if halves else [F.col("y")]
+    overall = fit.agg(F.array(*[F.avg(y) for y in in_half]).alias("g_means"), F.array(*[F.stddev_samp(y) for y in in_half]).alias("g_stds"))
+    if halves:
+        rows = rows.withColumn("half", 1 - F.col("half"))
+    j = attach_scalars(attach_levels(rows, grid, keys, HOUR_SLOTS), overall)
+    half = F.col("half") if halves else F.lit(0)
     levels = ("hour_weekday", "hour_holiday", "hour", "building")
     return j.withColumns({
-        "stat_mean": F.coalesce(*[level_mean(name, own_w) for name in levels], level_mean("overall", own_y)),
-        "stat_std": F.coalesce(*[level_deviation(name, own_w) for name in levels], level_deviation("overall", own_y)),
-        "bld_mean": level_mean("building", own_w), "bld_std": level_deviation("building", own_w),
-        "bh_mean": level_mean("building_hour", own_y),
-    }).drop(*[f"{name}_{part}" for name in (*STAT_LEVELS, "overall") for part in ("n", "mean", "ss")])
+        "stat_mean": F.coalesce(*[level_mean(name) for name in levels], F.get("g_means", half)),
+        "stat_std": F.coalesce(*[level_deviation(name) for name in levels], F.get("g_stds", half)),
+        "bld_mean": level_mean("building"), "bld_std": level_deviation("building"), "bh_mean": level_mean("building_hour"),
+    }).drop("g_means", "g_stds", *[f"{name}_{part}" for name in STAT_LEVELS for part in ("n", "mean", "ss")])
 
 
 def _with_hour_parts(r: DataFrame, buildings: DataFrame) -> DataFrame:
