@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plinth.operators.rows import shuffled
+
 
 def both_directions(edges: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Each undirected edge as two directed rows."""
@@ -24,7 +26,7 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.select("graph_id", F.col("src").alias("node_id")).unionByName(
         edges.select("graph_id", F.col("dst").alias("node_id")))
     d = ends.groupBy("graph_id", "node_id").agg(F.count(F.lit(1)).alias("degree"))
-    return (nodes.select("graph_id", "node_id").join(d, ["graph_id", "node_id"], "left")
+    return (nodes.select("graph_id", "node_id").join(shuffled(d), ["graph_id", "node_id"], "left")
             .select("graph_id", "node_id", F.coalesce("degree", F.lit(0)).cast("int").alias("degree")))
 
 
@@ -32,9 +34,9 @@ def neighbour_mean(nodes: DataFrame, edges: DataFrame, value: str, out: str) ->
     """Mean of ``value`` over each node's neighbours (0 for isolated nodes); one hop."""
     directed = both_directions(edges)
     vals = nodes.select("graph_id", F.col("node_id").alias("dst"), F.col(value).alias("_v"))
-    m = (directed.join(vals, ["graph_id", "dst"])
+    m = (directed.join(shuffled(vals), ["graph_id", "dst"])
          .groupBy("graph_id", F.col("src").alias("node_id")).agg(F.avg("_v").alias("_m")))
-    return (nodes.join(m, ["graph_id", "node_id"], "left")
+    return (nodes.join(shuffled(m), ["graph_id", "node_id"], "left")
             .withColumn(out, F.coalesce(F.col("_m"), F.lit(0.0))).drop("_m"))
 
 
@@ -46,7 +48,7 @@ def distinct_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     present = nodes.select("graph_id", "node_id")
     pairs = both_directions(edges.where("src <> dst")).distinct()
     for end in ("src", "dst"):
-        pairs = pairs.join(present.withColumnRenamed("node_id", end), ["graph_id", end], "left_semi")
+        pairs = pairs.join(shuffled(present.withColumnRenamed("node_id", end)), ["graph_id", end], "left_semi")
     return pairs.select("graph_id", "src", "dst")
 
 
@@ -57,14 +59,14 @@ def convolve(nodes: DataFrame, neighbours: DataFrame, sums: list[str], norms: li
     the root of the product of both nodes' numbers of neighbours.
     """
     degree = neighbours.groupBy("graph_id", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("_degree"))
-    out = nodes.join(degree, ["graph_id", "node_id"], "left")
+    out = nodes.join(shuffled(degree), ["graph_id", "node_id"], "left")
     root = F.sqrt("_degree")
     for _ in range(rounds):
         sent = out.select("graph_id", F.col("node_id").alias("dst"), *sums, *[(F.col(name) / root).alias(name) for name in norms])
-        met = (neighbours.join(sent, ["graph_id", "dst"]).groupBy("graph_id", F.col("src").alias("node_id"))
+        met = (neighbours.join(shuffled(sent), ["graph_id", "dst"]).groupBy("graph_id", F.col("src").alias("node_id"))
                .agg(*[F.sum(name).alias(f"_{name}") for name in (*sums, *norms)]))
         none = F.lit(0.0)
-        out = out.join(met, ["graph_id", "node_id"], "left").select(
+        out = out.join(shuffled(met), ["graph_id", "node_id"], "left").select(
             "graph_id", "node_id", "_degree", *[(F.col(name) + F.coalesce(f"_{name}", none)).alias(name) for name in sums],
             *[F.coalesce(F.col(f"_{name}") / root, none).alias(name) for name in norms])
     return out.drop("_degree")
@@ -78,7 +80,7 @@ def gated_pool(nodes: DataFrame, gate: Column, value: Column) -> DataFrame:
     """
     base = nodes.select("graph_id", gate.cast("double").alias("_g"), value.cast("double").alias("_x"))
     mx = base.groupBy("graph_id").agg(F.max("_g").alias("_gmax"))
-    e = base.join(mx, "graph_id").withColumn("_e", F.exp(F.col("_g") - F.col("_gmax")))
+    e = base.join(shuffled(mx), "graph_id").withColumn("_e", F.exp(F.col("_g") - F.col("_gmax")))
     return e.groupBy("graph_id").agg(F.avg("_x").alias("mean"),
                                      (F.sum(F.col("_e") * F.col("_x")) / F.sum("_e")).alias("gated"))
 
@@ -104,7 +106,7 @@ def morgan_bits(nodes: DataFrame, edges: DataFrame, radius: int = 2, bits: int =
     are the caller's to add with empty bits.
     """
     deg = degrees(nodes, edges)
-    cur = (nodes.join(deg, ["graph_id", "node_id"])
+    cur = (nodes.join(shuffled(deg), ["graph_id", "node_id"])
            .select("graph_id", "node_id",
                    F.xxhash64(F.col("element"), F.col("degree"), F.col("hydrogens"), F.col("charge"),
                               F.col("in_ring")).alias("ident")))
@@ -112,10 +114,10 @@ def morgan_bits(nodes: DataFrame, edges: DataFrame, radius: int = 2, bits: int =
     directed = both_directions(edges, ["bond_order"])
     for _ in range(radius):
         nb = cur.select("graph_id", F.col("node_id").alias("dst"), F.col("ident").alias("_nid"))
-        env = (directed.join(nb, ["graph_id", "dst"])
+        env = (directed.join(shuffled(nb), ["graph_id", "dst"])
                .groupBy("graph_id", F.col("src").alias("node_id"))
                .agg(F.array_sort(F.collect_list(F.struct(F.col("bond_order"), F.col("_nid")))).alias("_env")))
-        cur = (cur.join(env, ["graph_id", "node_id"], "left")
+        cur = (cur.join(shuffled(env), ["graph_id", "node_id"], "left")
                .select("graph_id", "node_id",
                        F.xxhash64(F.col("ident"), F.coalesce(F.col("_env"), F.array().cast(
                            "array<struct<bond_order:double,_nid:bigint>>"))).alias("ident")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.graphs import both_directions, degrees, gated_pool, morgan_bits, neighbour_mean, vocabulary_map
 from plinth.operators.metrics import regression_metrics
+from plinth.operators.rows import shuffled
 from plinth.session import output_dir, require_checkpoint_dir
 from plinth.sources.files import write_csv
 from plinth.sources.tables import read_table
@@ -76,12 +77,12 @@ def descriptors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     deg = degrees(nodes, edges)
     ds = deg.select("graph_id", F.col("node_id").alias("src"), F.col("degree").alias("_ds"))
     dd = deg.select("graph_id", F.col("node_id").alias("dst"), F.col("degree").alias("_dd"))
-    e = edges.join(ds, ["graph_id", "src"], "left").join(dd, ["graph_id", "dst"], "left")
+    e = edges.join(shuffled(ds), ["graph_id", "src"], "left").join(shuffled(dd), ["graph_id", "dst"], "left")
     b = e.groupBy("graph_id").agg(
         F.count(F.lit(1)).alias("n_bonds"), F.count_if(F.col("in_ring")).alias("n_ring_bonds"),
         F.count_if((F.col("bond_order") == 1.0) & ~F.col("in_ring") & (F.col("_ds") >= 2) & (F.col("_dd") >= 2))
         .alias("n_rotatable"))
-    j = a.join(b, "graph_id", "left")
+    j = a.join(shuffled(b), "graph_id", "left")
     return j.select("graph_id", "n_atoms", "n_heavy", "weight",
                     F.coalesce("n_bonds", F.lit(0)).cast("bigint").alias("n_bonds"),
                     F.coalesce("n_ring_bonds", F.lit(0)).cast("bigint").alias("n_ring_bonds"),
