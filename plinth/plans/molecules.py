@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.graphs import both_directions, degrees, gated_pool, morgan_bits, neighbour_mean, vocabulary_map
 from plinth.operators.metrics import regression_metrics
-from plinth.operators.rows import shuffled
+from plinth.operators.rows import materialize, shuffled
 from plinth.session import output_dir, require_checkpoint_dir
 from plinth.sources.files import write_csv
 from plinth.sources.tables import read_table
@@ -456,7 +456,7 @@ def molecule_features(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     pool = gated_pool(nodes, F.col("charge") + F.col("hydrogens"), F.col("hydrogens")).select(
         "graph_id", F.col("mean").alias("mean_h"), F.col("gated").alias("gated_h"))
     d = descriptors(nodes, edges)
-    out = d.join(counts, "graph_id").join(pool, "graph_id")
+    out = d.join(shuffled(counts), "graph_id").join(shuffled(pool), "graph_id")
     return out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in out.columns if c != "graph_id"})
 
 
@@ -467,7 +467,7 @@ def feature_names(df: DataFrame) -> list[str]:
 def _molecule_sets(spark, data_dir, seed: int = 42, k: int = 5):
     from plinth.operators.splits import hash_bucket
     mol = read_table(spark, data_dir, "molecules", ["ID", "Inhibition"])
-    feats = molecule_features(atoms(spark, data_dir), bonds(spark, data_dir))
+    feats = materialize(molecule_features(atoms(spark, data_dir), bonds(spark, data_dir)))
     j = mol.join(feats, mol.ID == feats.graph_id).drop("graph_id")
     train = j.where(F.col("Inhibition").isNotNull()).withColumn(
         "fold", hash_bucket(F.col("ID"), str(seed), k).cast("int"))
@@ -523,7 +523,6 @@ def molecule_ensemble_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     require_checkpoint_dir(spark)
     train = train.checkpoint()
     oof, tst = oof_predictions(train, test, "ID", "fold", list(range(k)), feats, "Inhibition", _learners(seed))
-    oof, tst = oof.checkpoint(), tst.checkpoint()
     names = list(BASE_LEARNERS)
     wide = oof.groupBy("ID").pivot("model", names).agg(F.first("prediction")).join(
         train.select("ID", F.col("Inhibition").alias("y")), "ID")

@@ -1,6 +1,9 @@
-"""Tables that grow with the data are shuffled in joins, however small their files look."""
+"""How tables lie in joins and fits: large ones are shuffled, small ones need few tasks."""
+
+from pyspark.sql import functions as F
 
 from plinth.operators.graphs import convolve, distinct_neighbours
+from plinth.operators.stacking import stacked_oof
 
 
 def planned(df, capsys) -> str:
@@ -15,3 +18,18 @@ def test_graph_convolution_broadcasts_no_atoms(spark, capsys):
     after = convolve(nodes, distinct_neighbours(nodes, edges), ["v"], [], 1)
     assert "Broadcast" not in planned(after, capsys)
     assert {row.node_id: row.v for row in after.collect()} == {0: 3.0, 1: 7.0, 2: 6.0}
+
+
+def test_small_training_rows_lie_in_one_partition_for_all_fits(spark):
+    train = spark.range(40).select((F.col("id") * 3 % 40).alias("id")).groupBy("id").agg(F.max(F.col("id") % 7).cast("double").alias("x")).select(
+        "id", "x", (F.col("x") * 2).alias("y"), (F.col("id") % 3).cast("int").alias("fold"))
+    partitions = []
+
+    def fit(rows, features, target):
+        partitions.append(rows.rdd.getNumPartitions())
+        mean = rows.agg(F.avg(target)).first()[0]
+        return lambda df: df.withColumn("prediction", F.lit(mean) + F.col("x"))
+
+    found = stacked_oof(train.where("id > 5"), train.where("id <= 5"), "id", "fold", 3, ["x"], "y", {"one": fit, "two": fit})
+    assert {row.model: row["count"] for row in found.groupBy("model").count().collect()} == {"one": 40, "two": 40, "stack": 40}
+    assert set(partitions) == {1} and len(partitions) == 12
