@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators.encoding import map_values
+from plinth.operators.rows import materialize, shuffled
 from plinth.operators.splits import kfold
 from plinth.sources.tables import read_table
 
@@ -151,9 +152,10 @@ def stacked_stress(features: DataFrame, out: str, seed: int = 42, k: int = 5) ->
     to ``out/predictions`` and returns them with the out-of-fold MAE per model and of the mean.
     """
     from plinth.operators.stacking import stacked_oof
+    features = materialize(features)
     labelled = features.where(F.col("stress_score").isNotNull())
     folds = kfold(labelled.select("ID"), "ID", k, seed).select("ID", "fold")
-    train = labelled.join(folds, "ID")
+    train = labelled.join(shuffled(folds), "ID")
     test = features.where(F.col("stress_score").isNull())
     res = stacked_oof(train, test, "ID", "fold", k, STRESS_FEATURES, "stress_score", stress_learners(seed))
     res.write.mode("overwrite").parquet(f"{out}/predictions")
