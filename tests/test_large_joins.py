@@ -1,9 +1,12 @@
 """How tables lie in joins and fits: large ones are shuffled, small ones need few tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from plinth.operators import models, stacking
 from plinth.operators.graphs import convolve, distinct_neighbours
 from plinth.operators.stacking import stacked_oof
+from plinth.plans import clicks, loadjobs, survey
 
 
 def planned(df, capsys) -> str:
@@ -33,3 +36,35 @@ def test_small_training_rows_lie_in_one_partition_for_all_fits(spark):
     found = stacked_oof(train.where("id > 5"), train.where("id <= 5"), "id", "fold", 3, ["x"], "y", {"one": fit, "two": fit})
     assert {row.model: row["count"] for row in found.groupBy("model").count().collect()} == {"one": 40, "two": 40, "stack": 40}
     assert set(partitions) == {1} and len(partitions) == 12
+
+
+class Reached(Exception):
+    """Ends a job at its fit; carries the rows that it was to learn from."""
+
+
+def caught(rows, *args, **options):
+    raise Reached(rows)
+
+
+def test_load_fit_learns_from_stored_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(models, "fit_gbt_regressor", caught)
+    rows = spark.range(9).groupBy((F.col("id") % 3).alias("k")).agg(F.sum("id").alias("y"))
+    rows = rows.withColumns({name: F.col("k").cast("double") for name in loadjobs.MODEL_FEATURES})
+    with pytest.raises(Reached) as reached:
+        loadjobs.fit_load_gbt(rows, seed=1)
+    assert "Aggregate" not in planned(reached.value.args[0], capsys)
+
+
+def test_click_fit_learns_from_stored_rows(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(models, "fit_gbt_classifier", caught)
+    with pytest.raises(Reached) as reached:
+        clicks.click_model_job(spark, small_dir)
+    assert "Join" not in planned(reached.value.args[0], capsys)
+
+
+def test_stress_features_are_stored_before_the_fits(spark, monkeypatch, capsys):
+    monkeypatch.setattr(stacking, "stacked_oof", lambda train, test, *more: caught(test))
+    features = spark.range(9).groupBy(F.col("id").cast("string").alias("ID")).agg(F.max(F.when(F.col("id") > 4, 0.5)).alias("stress_score"))
+    with pytest.raises(Reached) as reached:
+        survey.stacked_stress(features, "unused", k=2)
+    assert "Aggregate" not in planned(reached.value.args[0], capsys)
