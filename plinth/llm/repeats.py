@@ -56,9 +56,12 @@ def _runs(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndar
     first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     after = np.append(first[1:], len(names))
     length = (after - first).astype(np.uint64)
-    merged = np.where((length > 1) & (names[first] != 0), mixed(names[first] * np.uint64(BASE) + length), names[first])
-    # That a run ends here shows in the words next to it.
-    return merged, low[np.maximum(first - 1, 0)], high[np.minimum(after, len(names) - 1)]
+    end = names[first] == 0
+    merged = np.where((length > 1) & ~end, mixed(names[first] * np.uint64(BASE) + length), names[first])
+    # That a run ends here shows in the words next to it. The end of a text keeps its range, so that no symbol depends on
+    # the text beyond, which may be another one the next time.
+    return (merged, np.where(end, -FAR, low[np.maximum(first - 1, 0)]),
+            np.where(end, FAR, high[np.minimum(after, len(names) - 1)]))
 
 
 def _pairs(names: np.ndarray, low: np.ndarray, high: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

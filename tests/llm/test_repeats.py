@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from plinth.llm import repeats
@@ -49,3 +50,15 @@ def test_repeated_ids_and_rows(spark):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed) for r in rows) == [
         ("1", 1, 0), ("1", 30, 0), ("1", 30, 30), ("2", 0, 0), ("None", 30, 30)]
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_symbols_do_not_depend_on_the_texts_beside_them():
+    texts = [text.encode() for _, text in passages(3)]
+    words, starts = repeats._joined(texts)
+    names, low, high = repeats.symbols(words, 20)
+    of = np.searchsorted(starts, low, "right") - 1
+    for i, text in enumerate(texts):
+        own = of == i
+        alone = repeats.symbols(repeats._joined([text])[0], 20)
+        offset = starts[i] - 1
+        assert [names[own].tolist(), (low[own] - offset).tolist(), (high[own] - offset).tolist()] == [a.tolist() for a in alone]
