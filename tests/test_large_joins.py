@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plinth.operators import models, stacking
+from plinth.operators.backoff import attach_levels, fit_levels
 from plinth.operators.graphs import convolve, distinct_neighbours
+from plinth.operators.relational import exclude_intervals
 from plinth.operators.stacking import stacked_oof
 from plinth.plans import clicks, loadjobs, survey
 
@@ -23,6 +25,23 @@ def test_graph_convolution_broadcasts_no_atoms(spark, capsys):
     assert {row.node_id: row.v for row in after.collect()} == {0: 3.0, 1: 7.0, 2: 6.0}
 
 
+def test_level_statistics_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 3.0), ("b", 1, 5.0)], "k string, h int, y double")
+    slots = {"h": range(2)}
+    found = attach_levels(rows, fit_levels(rows, ["k"], slots, {"hour": ("y", ["h"]), "all": ("y", [])}), ["k"], slots)
+    assert {(row.k, row.h): (row.hour_mean, row.all_mean) for row in found.collect()} == {
+        ("a", 0): (1.0, 2.0), ("a", 1): (3.0, 2.0), ("b", 1): (5.0, 5.0)}
+    assert "Broadcast" not in planned(found, capsys)
+
+
+def test_excluded_hours_are_not_broadcast(spark, capsys):
+    rows = spark.sql("SELECT 1 AS k, TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, id) AS ts FROM range(5)")
+    windows = spark.sql("SELECT 1 AS k, TIMESTAMP_NTZ '2024-01-01 01:00:00' AS start_ts, TIMESTAMP_NTZ '2024-01-01 02:00:00' AS end_ts")
+    kept, removed = exclude_intervals(rows, windows, "k", "ts")
+    assert [sorted(row.ts.hour for row in part.collect()) for part in (kept, removed)] == [[0, 3, 4], [1, 2]]
+    assert "Broadcast" not in planned(kept, capsys) + planned(removed, capsys)
+
+
 def test_small_training_rows_lie_in_one_partition_for_all_fits(spark):
     train = spark.range(40).select((F.col("id") * 3 % 40).alias("id")).groupBy("id").agg(F.max(F.col("id") % 7).cast("double").alias("x")).select(
         "id", "x", (F.col("x") * 2).alias("y"), (F.col("id") % 3).cast("int").alias("fold"))
