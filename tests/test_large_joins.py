@@ -7,7 +7,7 @@ from plinth.operators import models, stacking
 from plinth.operators.backoff import attach_levels, fit_levels
 from plinth.operators.graphs import convolve, distinct_neighbours
 from plinth.operators.relational import exclude_intervals
-from plinth.operators.stacking import stacked_oof
+from plinth.operators.stacking import oof_predictions, stacked_oof
 from plinth.plans import clicks, loadjobs, survey
 
 
@@ -57,6 +57,21 @@ def test_small_training_rows_lie_in_one_partition_for_all_fits(spark):
     assert set(partitions) == {1} and len(partitions) == 12
 
 
+def test_models_score_stored_test_rows(spark, capsys):
+    """Else a single task can end up reading what the test rows are made from, once for every model."""
+    rows = spark.range(9).groupBy("id").agg(F.max(F.col("id") % 3).cast("int").alias("fold")).withColumn("y", F.col("id") * 1.0)
+    scored = []
+
+    def fit(train, features, target):
+        return lambda df: scored.append(df) or df.withColumn("prediction", F.col("id") + 0.5)
+
+    _, found = oof_predictions(rows.where("id > 3"), rows.where("id <= 3"), "id", "fold", [0, 1, 2], ["id"], "y", {"one": fit, "two": fit})
+    assert {(row.id, row.model): row.prediction for row in found.collect()} == {
+        (i, name): i + 0.5 for i in range(4) for name in ("one", "two")}
+    of_test = scored[1::2]  # after each model's own fold come the test rows
+    assert len(of_test) == 6 and "Aggregate" not in "".join(planned(df, capsys) for df in of_test)
+
+
 class Reached(Exception):
     """Ends a job at its fit; carries the rows that it was to learn from."""
 
